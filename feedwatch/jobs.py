@@ -9,11 +9,23 @@ Jobs that publish files write under ``spark.feedwatch.outputDir``, or the
 
 from __future__ import annotations
 
+import uuid
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedwatch.plans import reports
-from feedwatch.session import output_root, report_date
-from feedwatch.sources.tables import MarketTables
+from feedwatch.functions import text
+from feedwatch.operators import history, logs, quality, tables
+from feedwatch.operators import quotes as quote_ops
+from feedwatch.operators.labels import label_counts, without_country_group
+from feedwatch.plans import presence_table, reports, snapshot_loads
+from feedwatch.session import fresh_dir, output_root, report_date
+from feedwatch.sources import contracts, snapshots
+from feedwatch.sources import csv as csv_io
+from feedwatch.sources import quotes as quote_sources
+from feedwatch.sources.tables import TABLE_NAMES, MarketTables, read_table
+from feedwatch.specs import ASSET_CLASSES
 
 
 def _tables(spark: SparkSession, data_dir: str) -> MarketTables:
@@ -63,3 +75,236 @@ def monthly_coverage_run(spark: SparkSession, data_dir: str) -> DataFrame:
     if result.status != "SUCCESS":
         raise RuntimeError(f"monthly coverage run failed: {result.detail}")
     return result.rows
+
+
+# ---- report-derived checks ------------------------------------------------------
+
+
+def ungrouped_country_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    rows = reports.daily_report(t, "equity", report_date(spark))
+    return without_country_group(rows, t.country_groups)
+
+
+def coverage_gap_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    as_of = report_date(spark)
+    rows = label_counts(reports.daily_counts(t, ASSET_CLASSES, as_of), t.exchanges, t.countries)
+    return quality.coverage_gap_days(rows, as_of)
+
+
+def exchange_appearance_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    as_of = report_date(spark)
+    rows = reports.monthly_rows(_tables(spark, data_dir), ASSET_CLASSES, as_of)
+    return quality.exchange_appearance_changes(rows, as_of)
+
+
+def unlabelled_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return quality.unlabelled_coverage(t.quotes, t.instruments, t.exchanges, t.countries, report_date(spark))
+
+
+# ---- feed and reference-data quality ------------------------------------------------
+
+
+def orphan_quote_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return quality.orphan_quote_keys(t.quotes, t.instruments, t.exchanges)
+
+
+def cross_region_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.cross_region_duplicates(read_table(spark, data_dir, "quotes"))
+
+
+def instrument_master_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.instrument_master_conflicts(read_table(spark, data_dir, "instruments"))
+
+
+def exchange_reference_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return quality.exchange_reference_issues(t.exchanges, t.countries, t.country_groups)
+
+
+def price_profile_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.price_profile_mix(read_table(spark, data_dir, "quotes"))
+
+
+def shard_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.shard_inventory(read_table(spark, data_dir, "quotes"))
+
+
+# ---- whole-history coverage ------------------------------------------------------
+
+
+def all_class_daily_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    path = fresh_dir(spark, "presence")
+    return presence_table.write_presence(history.all_class_daily_presence(t.quotes, t.instruments), path)
+
+
+def instrument_listing_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return history.instrument_listing_spans(t.quotes, t.instruments)
+
+
+def coverage_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return history.coverage_full_history(t.quotes, t.instruments, t.exchanges, t.countries)
+
+
+def late_quote_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return history.late_quote_impact(t.quotes, t.instruments)
+
+
+def approx_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return history.approx_daily_coverage(t.quotes, t.instruments)
+
+
+def approx_monthly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return history.approx_monthly_coverage(t.quotes, t.instruments)
+
+
+def coverage_expectation_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    counts = history.daily_counts_all_history(t.quotes, t.instruments)
+    scored = history.coverage_expectation(counts)
+    labels = t.exchanges.select("exchange_id", "exchange_name")
+    return scored.join(labels, "exchange_id", "left").select(
+        "asset_class", "exchange_id", "exchange_name", "quote_date", "n_instruments", "expected", "ratio", "flagged"
+    )
+
+
+# ---- relational building blocks ------------------------------------------------
+
+
+def union_distinct_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quote_ops.union_distinct_shards(read_table(spark, data_dir, "quotes"), report_date(spark))
+
+
+def join_business_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quote_ops.join_business_calendar(read_table(spark, data_dir, "quotes"), report_date(spark))
+
+
+def join_instrument_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return quote_ops.join_instrument_master(t.quotes, t.instruments)
+
+
+def scan_quote_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quote_sources.scan_quote_shards(read_table(spark, data_dir, "quotes"))
+
+
+def scan_sql_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    params = {"cls": "index", "start": date(2025, 1, 1), "end": date(2025, 3, 31)}
+    return quote_sources.query_with_params(
+        spark, quote_sources.PARAM_QUERY, params, quotes=read_table(spark, data_dir, "quotes")
+    )
+
+
+# ---- string cleaning ------------------------------------------------------
+
+
+def strip_control_chars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text.strip_control_chars_table(read_table(spark, data_dir, "instruments"))
+
+
+def sanitize_path_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    ex = read_table(spark, data_dir, "exchanges")
+    return ex.select("exchange_id", "exchange_name", text.sanitize_path(F.col("exchange_name")).alias("path_name"))
+
+
+def sanitize_filename_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    ex = read_table(spark, data_dir, "exchanges")
+    return ex.select("exchange_id", "exchange_name", text.sanitize_filename(F.col("exchange_name")).alias("file_name"))
+
+
+# ---- run logs ------------------------------------------------------
+
+
+def log_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logs.log_run_status(read_table(spark, data_dir, "run_logs"))
+
+
+def log_error_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logs.log_error_digest(read_table(spark, data_dir, "run_logs"))
+
+
+def log_tail(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logs.log_tail(read_table(spark, data_dir, "run_logs"))
+
+
+def run_log_mail_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logs.run_log_mail_summary(read_table(spark, data_dir, "run_logs"))
+
+
+def parse_run_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logs.parse_run_logs(read_table(spark, data_dir, "run_logs"))
+
+
+# ---- extracts, snapshots and typed tables ------------------------------------------
+
+
+def snapshot_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snapshots.snapshot_catalog(read_table(spark, data_dir, "extract_files"))
+
+
+def snapshot_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snapshots.snapshot_header_drift(read_table(spark, data_dir, "extract_files"))
+
+
+def scan_dated_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snapshots.scan_dated_snapshots(read_table(spark, data_dir, "extract_files"))
+
+
+def scan_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snapshots.scan_latest_snapshot(read_table(spark, data_dir, "extract_files"))
+
+
+def scan_with_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows, _rejected = contracts.scan_with_contract(read_table(spark, data_dir, "extract_files"))
+    return rows
+
+
+def snapshot_to_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    files = read_table(spark, data_dir, "extract_files")
+    table = f"extract_load_{uuid.uuid4().hex[:12]}"
+    return snapshot_loads.load_newest_extracts(
+        files, table, report_date(spark), location=fresh_dir(spark, table)
+    ).rows
+
+
+def profile_storage_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    frames = [tables.profile_storage_types(read_table(spark, data_dir, n), n) for n in TABLE_NAMES]
+    return tables.union_all(frames)
+
+
+def load_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    ex = read_table(spark, data_dir, "exchanges")
+    name = f"typed_exchanges_{uuid.uuid4().hex[:12]}"
+    loaded = tables.load_typed_table(ex, name, report_date(spark), location=fresh_dir(spark, name))
+    return loaded.select(
+        "date_loading",
+        F.col("exchange_id").cast("bigint"),
+        F.col("country_id").cast("bigint"),
+        F.col("exchange_name").cast("string"),
+    )
+
+
+def write_versioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    db = f"versions_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{fresh_dir(spark, db)}'")
+    return tables.write_versioned_table(read_table(spark, data_dir, "instruments"), "instrument_master", db)
+
+
+def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    df = read_table(spark, data_dir, "instruments")
+    path = csv_io.sink_csv(df, fresh_dir(spark, "instruments_csv") + "/out")
+    return csv_io.read_csv_exact(spark, path, df.schema)
+
+
+def cached_table_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    df = read_table(spark, data_dir, "exchanges")
+    return csv_io.load_table_cached(df, fresh_dir(spark, "extracts"), "exchanges", reuse=False)

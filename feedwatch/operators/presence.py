@@ -28,10 +28,11 @@ from feedwatch.specs import ClassRule, Source
 
 DAY = ("quote_date",)
 MONTH = ("year", "month")
+GRAIN_KEYS = {"day": DAY, "month": MONTH, "all": ()}
 
 
 def period_columns(grain: str) -> list[Column]:
-    """Grouping columns of a grain: ``day`` or ``month`` of ``quote_date``."""
+    """Grouping columns of a grain: ``day``, ``month`` of ``quote_date``, or ``all``."""
     if grain == "day":
         return [F.col("quote_date")]
     if grain == "month":
@@ -39,6 +40,8 @@ def period_columns(grain: str) -> list[Column]:
             F.year("quote_date").cast("int").alias("year"),
             F.month("quote_date").cast("int").alias("month"),
         ]
+    if grain == "all":
+        return []
     raise ValueError(f"unknown grain {grain!r}; expected 'day' or 'month'")
 
 
@@ -112,20 +115,26 @@ def presence(
     start: date | None = None,
     end: date | None = None,
     weekdays_only: bool = False,
+    extra: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Distinct (asset_class, period, instrument_id, exchange_id) counted per class.
 
+    ``extra`` names aggregate expressions over the rows of each key (for
+    example the earliest load time); they are computed in the same
+    aggregation as the distinct.
+
     The master test joins on (instrument_id, type code of the class) against
     distinct master pairs, so each key appears once however often the master
     repeats an id.
     """
     keys = period_columns(grain)
-    distinct_keys = (
-        counting_quotes(quotes, rules, start, end, weekdays_only)
-        .select("asset_class", *keys, "instrument_id", "exchange_id")
-        .distinct()
-        .withColumn("instrument_type", class_type_code(rules))
-    )
+    rows = counting_quotes(quotes, rules, start, end, weekdays_only)
+    group = [F.col("asset_class"), *keys, F.col("instrument_id"), F.col("exchange_id")]
+    if extra:
+        deduped = rows.groupBy(*group).agg(*[e.alias(n) for n, e in extra.items()])
+    else:
+        deduped = rows.select(*group).distinct()
+    distinct_keys = deduped.withColumn("instrument_type", class_type_code(rules))
     codes = sorted({r.instrument_type for r in rules.values()})
     # Distinct (id, type) pairs joined with an inner join: equal to a semi-join,
     # but Catalyst keeps it above the distinct, so the join never shuffles
@@ -136,7 +145,7 @@ def presence(
         .distinct()
     )
     return distinct_keys.join(master, ["instrument_id", "instrument_type"]).select(
-        "asset_class", *[k for k in (DAY if grain == "day" else MONTH)], "instrument_id", "exchange_id"
+        "asset_class", *GRAIN_KEYS[grain], "instrument_id", "exchange_id", *(extra or {})
     )
 
 
@@ -147,5 +156,5 @@ def class_presence(quotes: DataFrame, instruments: DataFrame, rule: ClassRule, *
 
 def count_instruments(presence_df: DataFrame, grain: str = "day", by_class: bool = False) -> DataFrame:
     """Distinct instruments per exchange and period from a presence table."""
-    keys = (["asset_class"] if by_class else []) + ["exchange_id"] + list(DAY if grain == "day" else MONTH)
+    keys = (["asset_class"] if by_class else []) + ["exchange_id"] + list(GRAIN_KEYS[grain])
     return presence_df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_instruments"))
