@@ -24,11 +24,21 @@ def _with_month(df: DataFrame) -> DataFrame:
     return df.withColumn("quote_month", F.date_format("quote_date", "yyyy-MM"))
 
 
-def write_presence(presence: DataFrame, path: str) -> DataFrame:
+def _spread(df: DataFrame, files_per_partition: int) -> DataFrame:
+    """Cluster rows by table partition, split each into a few hashed buckets.
+
+    Clustering by the partition columns alone would put a whole class-month
+    into one task; the bucket keeps a hot month spread while capping the
+    number of files written per table partition.
+    """
+    bucket = F.pmod(F.hash("instrument_id", "exchange_id"), F.lit(files_per_partition))
+    return df.repartition(*PARTITIONS, bucket)
+
+
+def write_presence(presence: DataFrame, path: str, files_per_partition: int = 4) -> DataFrame:
     """Write a presence table (replacing what ``path`` held) and read it back."""
     (
-        _with_month(presence.select(*COLUMNS))
-        .repartition(*PARTITIONS)
+        _spread(_with_month(presence.select(*COLUMNS)), files_per_partition)
         .write.mode("overwrite")
         .partitionBy(*PARTITIONS)
         .parquet(path)
@@ -64,7 +74,7 @@ def refresh_window(
     kept = current.where(~in_window).select(*COLUMNS)
     fresh = all_class_daily_presence(quotes.where(in_window), instruments).where(in_window)
     staging = f"{(staging_root or path.rstrip('/') + '_staging')}/{uuid.uuid4().hex}"
-    _with_month(kept.unionByName(fresh)).repartition(*PARTITIONS).write.mode("errorifexists").partitionBy(
+    _spread(_with_month(kept.unionByName(fresh)), 4).write.mode("errorifexists").partitionBy(
         *PARTITIONS
     ).parquet(staging)
     (
