@@ -13,12 +13,17 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from feedwatch.sources.snapshots import file_records, latest_stamped_files
 
-INSTRUMENT_MASTER_CONTRACT = StructType.fromDDL(
-    "instrument_id bigint, instrument_type int, instrument_name string, currency string"
+INSTRUMENT_MASTER_CONTRACT = StructType(
+    [
+        StructField("instrument_id", LongType()),
+        StructField("instrument_type", IntegerType()),
+        StructField("instrument_name", StringType()),
+        StructField("currency", StringType()),
+    ]
 )
 NULL_TOKENS = ("", "NA", "n/a")
 
