@@ -9,6 +9,7 @@ Jobs that publish files write under ``spark.feedwatch.outputDir``, or the
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from datetime import date
 
@@ -19,7 +20,7 @@ from feedwatch.functions import text
 from feedwatch.operators import history, logs, quality, tables
 from feedwatch.operators import quotes as quote_ops
 from feedwatch.operators.labels import label_counts, without_country_group
-from feedwatch.plans import presence_table, reports, snapshot_loads
+from feedwatch.plans import backfill, presence_table, reports, snapshot_loads
 from feedwatch.session import fresh_dir, output_root, report_date
 from feedwatch.sources import contracts, snapshots
 from feedwatch.sources import csv as csv_io
@@ -308,3 +309,14 @@ def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def cached_table_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     df = read_table(spark, data_dir, "exchanges")
     return csv_io.load_table_cached(df, fresh_dir(spark, "extracts"), "exchanges", reuse=False)
+
+
+# ---- backfills ------------------------------------------------------
+
+
+def daily_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    start, end = date(2025, 4, 1), report_date(spark)
+    # progress is kept per input folder and range, so a rerun resumes its own backfill
+    source = hashlib.md5(data_dir.encode("utf-8")).hexdigest()[:12]
+    out = f"{output_root(spark)}/backfill/{source}/{start.isoformat()}_{end.isoformat()}"
+    return backfill.run_backfill(_tables(spark, data_dir), start, end, out)

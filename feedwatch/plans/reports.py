@@ -42,10 +42,14 @@ DAILY_COLUMNS = (*LABEL_COLUMNS, "quote_date", "n_instruments")
 MONTHLY_COLUMNS = (*LABEL_COLUMNS, "year", "month", "n_instruments")
 
 
-def daily_counts(tables: MarketTables, classes, as_of: date) -> DataFrame:
-    """(asset_class, exchange_id, quote_date, n_instruments), unlabelled."""
+def daily_counts(tables: MarketTables, classes, as_of: date, start: date | None = None) -> DataFrame:
+    """(asset_class, exchange_id, quote_date, n_instruments), unlabelled.
+
+    The window is the 16 days ending on ``as_of``, or ``start`` .. ``as_of``.
+    A cell's count does not depend on the report date, only on its day.
+    """
     rules = {c: DAILY_RULES[c] for c in check_classes(classes)}
-    start, end = trailing_window(as_of, DAILY_WINDOW_DAYS)
+    start, end = (start, as_of) if start is not None else trailing_window(as_of, DAILY_WINDOW_DAYS)
     pres = presence(
         tables.quotes, tables.instruments, rules, grain="day", start=start, end=end, weekdays_only=True
     )
@@ -77,9 +81,9 @@ def monthly_report(tables: MarketTables, asset_class: str, as_of: date) -> DataF
     return label_counts(counts, tables.exchanges, tables.countries).select(*MONTHLY_COLUMNS)
 
 
-def daily_rows(tables: MarketTables, as_of: date) -> DataFrame:
+def daily_rows(tables: MarketTables, as_of: date, start: date | None = None) -> DataFrame:
     """Rows of all three daily reports, tagged by class; equities by group too."""
-    counts = daily_counts(tables, ASSET_CLASSES, as_of)
+    counts = daily_counts(tables, ASSET_CLASSES, as_of, start)
     labelled = label_counts(counts, tables.exchanges, tables.countries)
     equity = with_country_group(labelled.where(F.col("asset_class") == "equity"), tables.country_groups)
     others = labelled.where(F.col("asset_class") != "equity").withColumn(
