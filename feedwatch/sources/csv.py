@@ -13,9 +13,12 @@ import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedwatch.sources.csv_records import records_of_batches
 from feedwatch.sources.files import CSV_WRITE_OPTIONS, path_exists, read_text, write_text
+from feedwatch.sources.snapshots import RECORD_SCHEMA, read_files
 
 SEPARATORS = (",", ";", "\t")
 # Read-side null marker: only an unquoted empty field is read as null, so a
@@ -39,30 +42,92 @@ def _check_sep(sep: str) -> None:
         raise ValueError(f"separator must be one of {SEPARATORS!r}, got {sep!r}")
 
 
+# Default tokens read as null besides the empty field (trimmed, exact case).
+NULL_TOKENS = ("", "NA", "n/a")
+# Candidate types, narrowest first; a column takes the first type that every
+# non-null value casts to, else stays a string.
+INFERRED_TYPES = ("bigint", "double", "boolean", "timestamp")
+
+
+def infer_types(df: DataFrame, null_tokens=NULL_TOKENS) -> DataFrame:
+    """String columns cast to the narrowest type that holds each column's values.
+
+    Null tokens become null. One aggregation counts, per column and candidate
+    type, the values that do not cast (trimmed); the aggregation is partial
+    per task, so only one small row per task is shuffled. A column with no
+    value at all stays a string.
+    """
+    tokens = list(null_tokens)
+    cleaned = df.select(
+        *[F.when(~F.trim(F.col(c)).isin(tokens), F.col(c)).alias(c) for c in df.columns]
+    )
+    checks = []
+    for i, c in enumerate(df.columns):
+        value = F.trim(F.col(c))
+        checks.append(F.count(F.col(c)).alias(f"n{i}"))
+        for t in INFERRED_TYPES:
+            bad = F.col(c).isNotNull() & value.try_cast(t).isNull()
+            checks.append(F.sum(bad.cast("long")).alias(f"{t}{i}"))
+    if not df.columns:
+        return cleaned
+    row = cleaned.agg(*checks).collect()[0]
+    out = []
+    for i, c in enumerate(df.columns):
+        chosen = next((t for t in INFERRED_TYPES if row[f"n{i}"] and not row[f"{t}{i}"]), None)
+        out.append(F.trim(F.col(c)).cast(chosen).alias(c) if chosen else F.col(c))
+    return cleaned.select(*out)
+
+
 def scan_csv_typed(
-    spark: SparkSession, path: str, sep: str = ",", view_name: str | None = None, null_tokens=("",)
+    spark: SparkSession, path: str, sep: str = ",", view_name: str | None = None, null_tokens=NULL_TOKENS
 ) -> DataFrame:
     """Read UTF-8 CSV with a header into nullable columns of inferred types.
 
-    ``path`` may be a file, a folder or a glob. ``view_name``, when given,
-    registers the result as a temporary view. Type inference reads the data
-    once more; pass a schema-bearing reader for large inputs.
+    ``path`` may be a file, a folder or a glob of files that share one
+    header. Fields are read as text first, then each column is typed by
+    :func:`infer_types`, so tokens such as ``NA`` do not force a column to
+    string. ``view_name``, when given, registers the result as a temporary
+    view.
     """
     _check_sep(sep)
     if view_name is not None and not view_name.strip():
         raise ValueError("the table name must not be empty")
     if not path_exists(spark, path) and not any(ch in path for ch in "*?["):
         raise FileNotFoundError(path)
-    reader = spark.read.options(**{**CSV_READ_OPTIONS, "nullValue": ""}).option("sep", sep).option("inferSchema", "true")
-    df = reader.csv(path)
-    extra = [t for t in null_tokens if t != ""]
-    if extra:
-        df = df.na.replace(extra, None)
+    raw = spark.read.options(**CSV_READ_OPTIONS).option("sep", sep).csv(path)
+    df = infer_types(raw, null_tokens)
     if view_name:
         df.createOrReplaceTempView(view_name)
     return df
 
 
+def align_by_header(records: DataFrame) -> DataFrame:
+    """Wide table of per-file CSV records, each field placed by its file's header.
+
+    ``records`` holds (file_path, record_no, fields) with the header as record
+    0. Files may order their columns differently or lack some; a field
+    without a header name is dropped and a missing one is null. Columns come
+    in the order they first appear in the files taken by path.
+    """
+    headers = records.where(F.col("record_no") == 0).select(
+        "file_path", F.col("fields").alias("header")
+    )
+    names = (
+        headers.select("file_path", F.posexplode("header").alias("pos", "name"))
+        .where(F.trim("name") != "")
+        .groupBy("name")
+        .agg(F.min(F.struct("file_path", "pos")).alias("first_seen"))
+        .orderBy("first_seen")
+        .collect()
+    )
+    rows = records.where(F.col("record_no") > 0).join(headers, "file_path")
+    cols = []
+    for r in names:
+        pos = F.array_position("header", r.name)
+        cols.append(F.when(pos > 0, F.try_element_at("fields", pos.cast("int"))).alias(r.name))
+    return rows.select(*cols)
+
+
 def scan_csv_folder(
     spark: SparkSession,
     folder: str,
@@ -70,37 +135,31 @@ def scan_csv_folder(
     pattern: str = "*.csv",
     sep: str = ",",
     first_only: bool = False,
+    null_tokens=NULL_TOKENS,
 ) -> DataFrame:
     """Load every file under ``folder`` (recursively) whose name matches ``pattern``.
 
-    Raises when nothing matches. ``first_only`` loads only the first path in
-    sorted order.
+    The files become one table registered as ``view_name``: fields are matched
+    to columns by each file's own header (see :func:`align_by_header`) and
+    the columns are typed by :func:`infer_types`. Each file is parsed whole
+    in one task, so quoted fields may span lines. Raises when nothing
+    matches. ``first_only`` loads only the first path in sorted order.
     """
     _check_sep(sep)
     if not view_name or not view_name.strip():
         raise ValueError("the table name must not be empty")
-    listing = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", pattern)
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select("path")
-    )
+    files = read_files(spark, folder, pattern)
     if first_only:
-        first = listing.orderBy("path").limit(1).collect()
+        first = files.select("file_path").orderBy("file_path").limit(1).collect()
         if not first:
             raise FileNotFoundError(f"no file matches {pattern!r} under {folder}")
-        return scan_csv_typed(spark, first[0].path, sep, view_name)
-    if listing.limit(1).count() == 0:
+        files = files.where(F.col("file_path") == first[0].file_path)
+    elif files.select("file_path").limit(1).count() == 0:
         raise FileNotFoundError(f"no file matches {pattern!r} under {folder}")
-    df = (
-        spark.read.options(**{**CSV_READ_OPTIONS, "nullValue": ""})
-        .option("sep", sep)
-        .option("inferSchema", "true")
-        .option("pathGlobFilter", pattern)
-        .option("recursiveFileLookup", "true")
-        .csv(folder)
+    records = files.select("file_path", "content").mapInPandas(
+        lambda it: records_of_batches(it, sep, True), RECORD_SCHEMA
     )
+    df = infer_types(align_by_header(records), null_tokens)
     df.createOrReplaceTempView(view_name)
     return df
 
