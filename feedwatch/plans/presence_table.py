@@ -1,23 +1,45 @@
 """The presence table: which instrument had a usable price where and when.
 
-Stored as Parquet partitioned by ``asset_class`` and ``quote_month``, so a
-refresh of the trailing window rewrites only the one or two months it
-touches, and readers of a month or class prune the rest.
+A presence table is a folder of Parquet data plus numbered version manifests::
+
+    <path>/data/asset_class=<c>/quote_month=<yyyy-MM>/w=<write id>/part-*.parquet
+    <path>/_versions/<version>.json
+
+Data folders are written once and never changed. A manifest maps every live
+table partition (class and month) to the write that holds its rows, so a
+refresh of the trailing window writes only the one or two months it
+touches and reuses every other partition as it is. A version is committed by
+renaming its manifest into ``_versions`` under the next number, without
+overwrite: readers take the highest number and so see the previous version or
+the new one whole, never a mixture, and of two writers racing for one number
+the second fails instead of losing the first one's rows. Readers list the
+live folders of the manifest and Spark scans just those, with the class,
+month and write id taken from the folder names.
+
+The manifest also records the last stream batch merged into the table, which
+lets a restarted stream skip batches that were already committed.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwatch.functions.calendar import trailing_window
 from feedwatch.operators.history import all_class_daily_presence
+from feedwatch.sources.files import list_names, read_text, write_text
 
 COLUMNS = ("asset_class", "quote_date", "instrument_id", "exchange_id")
 PARTITIONS = ("asset_class", "quote_month")
+WRITE_COLUMN = "w"
+
+
+class ConcurrentCommitError(RuntimeError):
+    """Another writer committed the version this writer was about to commit."""
 
 
 def _with_month(df: DataFrame) -> DataFrame:
@@ -35,19 +57,111 @@ def _spread(df: DataFrame, files_per_partition: int) -> DataFrame:
     return df.repartition(*PARTITIONS, bucket)
 
 
-def write_presence(presence: DataFrame, path: str, files_per_partition: int = 4) -> DataFrame:
-    """Write a presence table (replacing what ``path`` held) and read it back."""
+def months_between(start: date, end: date) -> list[str]:
+    """Every ``yyyy-MM`` month that the inclusive range touches."""
+    months, y, m = [], start.year, start.month
+    while (y, m) <= (end.year, end.month):
+        months.append(f"{y:04d}-{m:02d}")
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return months
+
+
+# ---- versions ---------------------------------------------------------------
+
+
+def current_version(spark: SparkSession, path: str) -> tuple[int, dict]:
+    """(number, manifest) of the newest committed version; (0, empty) for none."""
+    numbers = [int(n[:-5]) for n in list_names(spark, f"{path}/_versions") if n.endswith(".json") and n[:-5].isdigit()]
+    if not numbers:
+        return 0, {"partitions": {}, "last_batch": None}
+    version = max(numbers)
+    return version, json.loads(read_text(spark, f"{path}/_versions/{version:010d}.json"))
+
+
+def _commit(spark: SparkSession, path: str, version: int, manifest: dict) -> int:
+    """Commit ``manifest`` as ``version``; fails if that version exists already."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    Path = jvm.org.apache.hadoop.fs.Path
+    tmp = f"{path}/_versions/.{version:010d}.{uuid.uuid4().hex}.tmp"
+    write_text(spark, tmp, json.dumps(manifest, sort_keys=True))
+    target = Path(f"{path}/_versions/{version:010d}.json")
+    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf)
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    opts = spark.sparkContext._gateway.new_array(rename, 1)
+    opts[0] = rename.NONE
+    try:
+        fc.rename(Path(tmp), target, opts)
+    except Exception as exc:  # the target exists: someone else committed it
+        raise ConcurrentCommitError(f"version {version} of {path} was committed by another writer") from exc
+    return version
+
+
+def _write_rows(rows: DataFrame, path: str, write_id: str, files_per_partition: int) -> list[str]:
+    """Append rows under a new write id; the table partitions it wrote."""
+    spark = rows.sparkSession
     (
-        _spread(_with_month(presence.select(*COLUMNS)), files_per_partition)
-        .write.mode("overwrite")
-        .partitionBy(*PARTITIONS)
-        .parquet(path)
+        _spread(_with_month(rows.select(*COLUMNS)), files_per_partition)
+        .withColumn(WRITE_COLUMN, F.lit(write_id))
+        .write.mode("append")
+        .partitionBy(*PARTITIONS, WRITE_COLUMN)
+        .parquet(f"{path}/data")
     )
-    return read_presence(presence.sparkSession, path)
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/data/asset_class=*/quote_month=*/{WRITE_COLUMN}={write_id}")
+    found = pattern.getFileSystem(conf).globStatus(pattern) or []
+    parts = []
+    for status in found:
+        leaf = status.getPath()
+        month = leaf.getParent()
+        parts.append(f"{month.getParent().getName()}/{month.getName()}")
+    return sorted(parts)
+
+
+def read_presence(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """Rows of the newest version of the table (or of ``version``)."""
+    if version is None:
+        _, manifest = current_version(spark, path)
+    else:
+        manifest = json.loads(read_text(spark, f"{path}/_versions/{version:010d}.json"))
+    folders = [f"{path}/data/{part}/{WRITE_COLUMN}={w}" for part, w in sorted(manifest["partitions"].items())]
+    if not folders:
+        return spark.createDataFrame([], "asset_class string, quote_date date, instrument_id bigint, exchange_id bigint")
+    return (
+        spark.read.option("basePath", f"{path}/data")
+        .schema("quote_date date, instrument_id bigint, exchange_id bigint, asset_class string, quote_month string, w string")
+        .parquet(*folders)
+        .select(*COLUMNS)
+    )
+
+
+def write_presence(presence: DataFrame, path: str, files_per_partition: int = 4) -> DataFrame:
+    """Commit ``presence`` as the whole new content of the table and read it back."""
+    spark = presence.sparkSession
+    version, manifest = current_version(spark, path)
+    write_id = uuid.uuid4().hex
+    parts = _write_rows(presence, path, write_id, files_per_partition)
+    new = {"partitions": {p: write_id for p in parts}, "last_batch": manifest.get("last_batch")}
+    _commit(spark, path, version + 1, new)
+    return read_presence(spark, path)
+
 
+def replace_months(
+    rows: DataFrame, path: str, months: list[str], files_per_partition: int = 4, last_batch=None
+) -> int:
+    """Commit a version whose rows in ``months`` are exactly ``rows``; other months are kept.
 
-def read_presence(spark, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*COLUMNS)
+    ``rows`` must lie within ``months``. Returns the committed version.
+    """
+    spark = rows.sparkSession
+    version, manifest = current_version(spark, path)
+    write_id = uuid.uuid4().hex
+    parts = _write_rows(rows, path, write_id, files_per_partition)
+    live = {p: w for p, w in manifest["partitions"].items() if p.split("/")[1].split("=", 1)[1] not in months}
+    live.update({p: write_id for p in parts})
+    batch = manifest.get("last_batch") if last_batch is None else last_batch
+    return _commit(spark, path, version + 1, {"partitions": live, "last_batch": batch})
 
 
 def refresh_window(
@@ -56,33 +170,21 @@ def refresh_window(
     path: str,
     as_of: date,
     window_days: int = 15,
-    staging_root: str | None = None,
 ) -> DataFrame:
     """Replace the presence rows of the trailing window by those of the current quotes.
 
-    Rows of the affected months outside the window are carried over. The new
-    months are first written to a staging folder (the table cannot be read and
-    overwritten by one job), then swapped in with dynamic partition overwrite,
-    which replaces exactly the staged partitions. Reruns compute the same
-    staging content, so a rerun or a restart after a stop leaves the same rows.
+    Rows of the touched months outside the window are carried over from the
+    current version; the window's rows come from the quotes, whose scan is
+    pruned to the window dates. Both are written under one new write id and
+    committed as one version. A rerun, or a rerun after a stop before or
+    after the commit, leaves the same rows.
     """
     spark = quotes.sparkSession
     start, end = trailing_window(as_of, window_days)
-    months = sorted({start.strftime("%Y-%m"), end.strftime("%Y-%m")})
+    months = months_between(start, end)
     in_window = (F.col("quote_date") >= F.lit(start)) & (F.col("quote_date") <= F.lit(end))
-    current = _with_month(spark.read.parquet(path).where(F.col("quote_month").isin(months)))
-    kept = current.where(~in_window).select(*COLUMNS)
-    fresh = all_class_daily_presence(quotes.where(in_window), instruments).where(in_window)
-    staging = f"{(staging_root or path.rstrip('/') + '_staging')}/{uuid.uuid4().hex}"
-    _spread(_with_month(kept.unionByName(fresh)), 4).write.mode("errorifexists").partitionBy(
-        *PARTITIONS
-    ).parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .select(*COLUMNS, "quote_month")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITIONS)
-        .parquet(path)
-    )
+    month_of = F.date_format("quote_date", "yyyy-MM")
+    kept = read_presence(spark, path).where(month_of.isin(months) & ~in_window)
+    fresh = all_class_daily_presence(quotes.where(in_window), instruments)
+    replace_months(kept.unionByName(fresh), path, months)
     return read_presence(spark, path)
