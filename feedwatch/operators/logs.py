@@ -19,7 +19,7 @@ DIGEST_OFFSET = 27  # the digest keeps the line from character 28 on
 LINE_PATTERN = r"(?s)^(\d{8} \d{2}:\d{2}:\d{2}) - ((?:(?! -).)*) -([A-Z]+) - (.*)$"
 
 
-def _status_columns(line, line_no, marker: str):
+def status_columns(line, line_no, marker: str):
     has = F.coalesce(F.instr(line, marker) > 0, F.lit(False))
     detail = F.expr(f"substring(line, instr(line, '{marker}'))")
     first = F.min(F.when(has, F.struct(line_no.alias("no"), detail.alias("detail"))))
@@ -28,7 +28,7 @@ def _status_columns(line, line_no, marker: str):
 
 def log_run_status(run_logs: DataFrame, marker: str = STATUS_MARKER) -> DataFrame:
     """ERROR or SUCCESS per run, with the text of its first error from the marker on."""
-    _, first = _status_columns(F.col("line"), F.col("line_no"), marker)
+    _, first = status_columns(F.col("line"), F.col("line_no"), marker)
     return (
         run_logs.groupBy("run_id")
         .agg(first.alias("first"))
@@ -82,7 +82,7 @@ def run_log_mail_summary(
     run_logs: DataFrame, marker: str = STATUS_MARKER, offset: int = DIGEST_OFFSET, markers=DIGEST_MARKERS
 ) -> DataFrame:
     """Status, first error detail, digest size and line count per run."""
-    _, first = _status_columns(F.col("line"), F.col("line_no"), marker)
+    _, first = status_columns(F.col("line"), F.col("line_no"), marker)
     return (
         run_logs.groupBy("run_id")
         .agg(

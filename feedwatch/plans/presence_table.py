@@ -6,7 +6,7 @@ A presence table is a folder of Parquet data plus numbered version manifests::
     <path>/_versions/<version>.json
 
 Data folders are written once and never changed. A manifest maps every live
-table partition (class and month) to the write that holds its rows, so a
+table partition (class and month) to the writes that hold its rows, so a
 refresh of the trailing window writes only the one or two months it
 touches and reuses every other partition as it is. A version is committed by
 renaming its manifest into ``_versions`` under the next number, without
@@ -34,6 +34,7 @@ from feedwatch.operators.history import all_class_daily_presence
 from feedwatch.sources.files import list_names, read_text, write_text
 
 COLUMNS = ("asset_class", "quote_date", "instrument_id", "exchange_id")
+SCHEMA = "asset_class string, quote_date date, instrument_id bigint, exchange_id bigint"
 PARTITIONS = ("asset_class", "quote_month")
 WRITE_COLUMN = "w"
 
@@ -53,7 +54,8 @@ def _spread(df: DataFrame, files_per_partition: int) -> DataFrame:
     into one task; the bucket keeps a hot month spread while capping the
     number of files written per table partition.
     """
-    bucket = F.pmod(F.hash("instrument_id", "exchange_id"), F.lit(files_per_partition))
+    keys = [c for c in ("instrument_id", "exchange_id") if c in df.columns]
+    bucket = F.pmod(F.hash(*keys), F.lit(files_per_partition))
     return df.repartition(*PARTITIONS, bucket)
 
 
@@ -97,11 +99,13 @@ def _commit(spark: SparkSession, path: str, version: int, manifest: dict) -> int
     return version
 
 
-def _write_rows(rows: DataFrame, path: str, write_id: str, files_per_partition: int) -> list[str]:
+def _write_rows(
+    rows: DataFrame, path: str, write_id: str, files_per_partition: int, columns=COLUMNS
+) -> list[str]:
     """Append rows under a new write id; the table partitions it wrote."""
     spark = rows.sparkSession
     (
-        _spread(_with_month(rows.select(*COLUMNS)), files_per_partition)
+        _spread(_with_month(rows.select(*columns)), files_per_partition)
         .withColumn(WRITE_COLUMN, F.lit(write_id))
         .write.mode("append")
         .partitionBy(*PARTITIONS, WRITE_COLUMN)
@@ -119,36 +123,59 @@ def _write_rows(rows: DataFrame, path: str, write_id: str, files_per_partition:
     return sorted(parts)
 
 
-def read_presence(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
-    """Rows of the newest version of the table (or of ``version``)."""
+def read_versioned(
+    spark: SparkSession,
+    path: str,
+    version: int | None = None,
+    schema: str = SCHEMA,
+    months: list[str] | None = None,
+) -> DataFrame:
+    """Rows of the newest version of a table (or of ``version``), optionally of some months."""
     if version is None:
         _, manifest = current_version(spark, path)
     else:
         manifest = json.loads(read_text(spark, f"{path}/_versions/{version:010d}.json"))
-    folders = [f"{path}/data/{part}/{WRITE_COLUMN}={w}" for part, w in sorted(manifest["partitions"].items())]
+    folders = [
+        f"{path}/data/{part}/{WRITE_COLUMN}={w}"
+        for part, writes in sorted(manifest["partitions"].items())
+        if months is None or _month_of(part) in months
+        for w in writes
+    ]
+    empty = spark.createDataFrame([], schema)
     if not folders:
-        return spark.createDataFrame([], "asset_class string, quote_date date, instrument_id bigint, exchange_id bigint")
+        return empty
+    stored = [f for f in empty.schema.fields if f.name != "asset_class"]
+    file_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in stored)
     return (
         spark.read.option("basePath", f"{path}/data")
-        .schema("quote_date date, instrument_id bigint, exchange_id bigint, asset_class string, quote_month string, w string")
+        .schema(f"{file_schema}, asset_class string, quote_month string, {WRITE_COLUMN} string")
         .parquet(*folders)
-        .select(*COLUMNS)
+        .select(*empty.columns)
     )
 
 
+def read_presence(spark: SparkSession, path: str, version: int | None = None, months=None) -> DataFrame:
+    """Rows of the newest version of a presence table (or of ``version``)."""
+    return read_versioned(spark, path, version, SCHEMA, months)
+
+
+def _month_of(part: str) -> str:
+    return part.split("/")[1].split("=", 1)[1]
+
+
 def write_presence(presence: DataFrame, path: str, files_per_partition: int = 4) -> DataFrame:
     """Commit ``presence`` as the whole new content of the table and read it back."""
     spark = presence.sparkSession
     version, manifest = current_version(spark, path)
     write_id = uuid.uuid4().hex
     parts = _write_rows(presence, path, write_id, files_per_partition)
-    new = {"partitions": {p: write_id for p in parts}, "last_batch": manifest.get("last_batch")}
+    new = {"partitions": {p: [write_id] for p in parts}, "last_batch": manifest.get("last_batch")}
     _commit(spark, path, version + 1, new)
     return read_presence(spark, path)
 
 
 def replace_months(
-    rows: DataFrame, path: str, months: list[str], files_per_partition: int = 4, last_batch=None
+    rows: DataFrame, path: str, months: list[str], files_per_partition: int = 4, columns=COLUMNS, last_batch=None
 ) -> int:
     """Commit a version whose rows in ``months`` are exactly ``rows``; other months are kept.
 
@@ -157,9 +184,22 @@ def replace_months(
     spark = rows.sparkSession
     version, manifest = current_version(spark, path)
     write_id = uuid.uuid4().hex
-    parts = _write_rows(rows, path, write_id, files_per_partition)
-    live = {p: w for p, w in manifest["partitions"].items() if p.split("/")[1].split("=", 1)[1] not in months}
-    live.update({p: write_id for p in parts})
+    parts = _write_rows(rows, path, write_id, files_per_partition, columns)
+    live = {p: w for p, w in manifest["partitions"].items() if _month_of(p) not in months}
+    live.update({p: [write_id] for p in parts})
+    batch = manifest.get("last_batch") if last_batch is None else last_batch
+    return _commit(spark, path, version + 1, {"partitions": live, "last_batch": batch})
+
+
+def append_rows(rows: DataFrame, path: str, files_per_partition: int = 2, columns=COLUMNS, last_batch=None) -> int:
+    """Commit a version holding the current rows plus ``rows``; returns the version."""
+    spark = rows.sparkSession
+    version, manifest = current_version(spark, path)
+    write_id = uuid.uuid4().hex
+    parts = _write_rows(rows, path, write_id, files_per_partition, columns)
+    live = {p: list(w) for p, w in manifest["partitions"].items()}
+    for p in parts:
+        live.setdefault(p, []).append(write_id)
     batch = manifest.get("last_batch") if last_batch is None else last_batch
     return _commit(spark, path, version + 1, {"partitions": live, "last_batch": batch})
 
@@ -184,7 +224,7 @@ def refresh_window(
     months = months_between(start, end)
     in_window = (F.col("quote_date") >= F.lit(start)) & (F.col("quote_date") <= F.lit(end))
     month_of = F.date_format("quote_date", "yyyy-MM")
-    kept = read_presence(spark, path).where(month_of.isin(months) & ~in_window)
+    kept = read_presence(spark, path, months=months).where(month_of.isin(months) & ~in_window)
     fresh = all_class_daily_presence(quotes.where(in_window), instruments)
     replace_months(kept.unionByName(fresh), path, months)
     return read_presence(spark, path)
