@@ -47,16 +47,14 @@ def _with_month(df: DataFrame) -> DataFrame:
     return df.withColumn("quote_month", F.date_format("quote_date", "yyyy-MM"))
 
 
-def _spread(df: DataFrame, files_per_partition: int) -> DataFrame:
-    """Cluster rows by table partition, split each into a few hashed buckets.
+def _spread(df: DataFrame) -> DataFrame:
+    """Cluster rows by table partition with an adaptive rebalance.
 
-    Clustering by the partition columns alone would put a whole class-month
-    into one task; the bucket keeps a hot month spread while capping the
-    number of files written per table partition.
+    Adaptive execution splits a hot class-month across several tasks and
+    merges small ones, aiming at ``spark.sql.adaptive.advisoryPartitionSizeInBytes``
+    per task, so the files written are neither tiny nor one per huge month.
     """
-    keys = [c for c in ("instrument_id", "exchange_id") if c in df.columns]
-    bucket = F.pmod(F.hash(*keys), F.lit(files_per_partition))
-    return df.repartition(*PARTITIONS, bucket)
+    return df.hint("rebalance", *PARTITIONS)
 
 
 def months_between(start: date, end: date) -> list[str]:
@@ -99,13 +97,11 @@ def _commit(spark: SparkSession, path: str, version: int, manifest: dict) -> int
     return version
 
 
-def _write_rows(
-    rows: DataFrame, path: str, write_id: str, files_per_partition: int, columns=COLUMNS
-) -> list[str]:
+def _write_rows(rows: DataFrame, path: str, write_id: str, columns=COLUMNS) -> list[str]:
     """Append rows under a new write id; the table partitions it wrote."""
     spark = rows.sparkSession
     (
-        _spread(_with_month(rows.select(*columns)), files_per_partition)
+        _spread(_with_month(rows.select(*columns)))
         .withColumn(WRITE_COLUMN, F.lit(write_id))
         .write.mode("append")
         .partitionBy(*PARTITIONS, WRITE_COLUMN)
@@ -163,20 +159,18 @@ def _month_of(part: str) -> str:
     return part.split("/")[1].split("=", 1)[1]
 
 
-def write_presence(presence: DataFrame, path: str, files_per_partition: int = 4) -> DataFrame:
+def write_presence(presence: DataFrame, path: str) -> DataFrame:
     """Commit ``presence`` as the whole new content of the table and read it back."""
     spark = presence.sparkSession
     version, manifest = current_version(spark, path)
     write_id = uuid.uuid4().hex
-    parts = _write_rows(presence, path, write_id, files_per_partition)
+    parts = _write_rows(presence, path, write_id)
     new = {"partitions": {p: [write_id] for p in parts}, "last_batch": manifest.get("last_batch")}
     _commit(spark, path, version + 1, new)
     return read_presence(spark, path)
 
 
-def replace_months(
-    rows: DataFrame, path: str, months: list[str], files_per_partition: int = 4, columns=COLUMNS, last_batch=None
-) -> int:
+def replace_months(rows: DataFrame, path: str, months: list[str], columns=COLUMNS, last_batch=None) -> int:
     """Commit a version whose rows in ``months`` are exactly ``rows``; other months are kept.
 
     ``rows`` must lie within ``months``. Returns the committed version.
@@ -184,19 +178,19 @@ def replace_months(
     spark = rows.sparkSession
     version, manifest = current_version(spark, path)
     write_id = uuid.uuid4().hex
-    parts = _write_rows(rows, path, write_id, files_per_partition, columns)
+    parts = _write_rows(rows, path, write_id, columns)
     live = {p: w for p, w in manifest["partitions"].items() if _month_of(p) not in months}
     live.update({p: [write_id] for p in parts})
     batch = manifest.get("last_batch") if last_batch is None else last_batch
     return _commit(spark, path, version + 1, {"partitions": live, "last_batch": batch})
 
 
-def append_rows(rows: DataFrame, path: str, files_per_partition: int = 2, columns=COLUMNS, last_batch=None) -> int:
+def append_rows(rows: DataFrame, path: str, columns=COLUMNS, last_batch=None) -> int:
     """Commit a version holding the current rows plus ``rows``; returns the version."""
     spark = rows.sparkSession
     version, manifest = current_version(spark, path)
     write_id = uuid.uuid4().hex
-    parts = _write_rows(rows, path, write_id, files_per_partition, columns)
+    parts = _write_rows(rows, path, write_id, columns)
     live = {p: list(w) for p, w in manifest["partitions"].items()}
     for p in parts:
         live.setdefault(p, []).append(write_id)

@@ -70,7 +70,7 @@ def refresh_coverage(spark, presence_path: str, coverage_path: str, months: list
     if not months:
         return
     counts = count_instruments(pt.read_presence(spark, presence_path, months=months), "day", by_class=True)
-    pt.replace_months(counts, coverage_path, months, files_per_partition=1, columns=COVERAGE_COLUMNS)
+    pt.replace_months(counts, coverage_path, months, columns=COVERAGE_COLUMNS)
 
 
 def read_coverage(spark, coverage_path: str) -> DataFrame:
