@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedwatch.sources.csv_records import records_of_batches
+from feedwatch.sources.csv_records import headed_records_of_batches
 from feedwatch.sources.files import CSV_WRITE_OPTIONS, path_exists, read_text, write_text
-from feedwatch.sources.snapshots import RECORD_SCHEMA, read_files
+from feedwatch.sources.snapshots import read_files
 
 SEPARATORS = (",", ";", "\t")
 # Read-side null marker: only an unquoted empty field is read as null, so a
@@ -101,31 +101,32 @@ def scan_csv_typed(
     return df
 
 
-def align_by_header(records: DataFrame) -> DataFrame:
-    """Wide table of per-file CSV records, each field placed by its file's header.
+HEADED_RECORD_SCHEMA = "file_path string, record_no int, header array<string>, fields array<string>"
+
 
-    ``records`` holds (file_path, record_no, fields) with the header as record
-    0. Files may order their columns differently or lack some; a field
-    without a header name is dropped and a missing one is null. Columns come
-    in the order they first appear in the files taken by path.
+def align_by_header(records: DataFrame) -> DataFrame:
+    """Wide table of CSV records, each field placed by its file's header.
+
+    ``records`` holds (file_path, record_no, header, fields): every data
+    record carries its file's header, so no join is needed. Files may order
+    their columns differently or lack some; a field without a header name is
+    dropped and a missing one is null. Columns come in the order they first
+    appear in the files taken by path. Learning the names is one small
+    aggregation (distinct headers, partially aggregated per task).
     """
-    headers = records.where(F.col("record_no") == 0).select(
-        "file_path", F.col("fields").alias("header")
-    )
     names = (
-        headers.select("file_path", F.posexplode("header").alias("pos", "name"))
+        records.select("file_path", F.posexplode("header").alias("pos", "name"))
         .where(F.trim("name") != "")
         .groupBy("name")
         .agg(F.min(F.struct("file_path", "pos")).alias("first_seen"))
         .orderBy("first_seen")
         .collect()
     )
-    rows = records.where(F.col("record_no") > 0).join(headers, "file_path")
     cols = []
     for r in names:
         pos = F.array_position("header", r.name)
         cols.append(F.when(pos > 0, F.try_element_at("fields", pos.cast("int"))).alias(r.name))
-    return rows.select(*cols)
+    return records.select(*cols)
 
 
 def scan_csv_folder(
@@ -157,7 +158,7 @@ def scan_csv_folder(
     elif files.select("file_path").limit(1).count() == 0:
         raise FileNotFoundError(f"no file matches {pattern!r} under {folder}")
     records = files.select("file_path", "content").mapInPandas(
-        lambda it: records_of_batches(it, sep, True), RECORD_SCHEMA
+        lambda it: headed_records_of_batches(it, sep), HEADED_RECORD_SCHEMA
     )
     df = infer_types(align_by_header(records), null_tokens)
     df.createOrReplaceTempView(view_name)
