@@ -98,12 +98,18 @@ def _commit(spark: SparkSession, path: str, version: int, manifest: dict) -> int
 
 
 def _write_rows(rows: DataFrame, path: str, write_id: str, columns=COLUMNS) -> list[str]:
-    """Append rows under a new write id; the table partitions it wrote."""
+    """Write rows under a new write id; the table partitions it wrote.
+
+    Dynamic partition overwrite replaces only the partitions the rows fall in,
+    which all carry the new write id, so no existing folder is touched, and
+    each job stages its files in its own folder, so writers do not collide.
+    """
     spark = rows.sparkSession
     (
         _spread(_with_month(rows.select(*columns)))
         .withColumn(WRITE_COLUMN, F.lit(write_id))
-        .write.mode("append")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITIONS, WRITE_COLUMN)
         .parquet(f"{path}/data")
     )
