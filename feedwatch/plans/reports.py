@@ -14,6 +14,7 @@ are cached once for the several files written from them.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -126,19 +127,28 @@ def run_daily(tables: MarketTables, as_of: date, out_dir: str) -> RunResult:
     """
     rows = daily_rows(tables, as_of).cache()
     result = RunResult(rows)
+
+    def publish(item):
+        (cls, group), name = item
+        part = rows.where(F.col("asset_class") == cls)
+        if group is not None:
+            part = part.where(F.col("country_group") == group)
+        matrix = daily_matrix(part.select(*DAILY_COLUMNS))
+        return publish_single_csv(matrix, f"{out_dir.rstrip('/')}/{name}", ",", LABEL_COLUMNS)
+
+    # the six small publish jobs are submitted together; Spark runs them side by side
+    items = list(daily_file_names(as_of).items())
     failed = []
-    for (cls, group), name in daily_file_names(as_of).items():
-        try:
-            part = rows.where(F.col("asset_class") == cls)
-            if group is not None:
-                part = part.where(F.col("country_group") == group)
-            matrix = daily_matrix(part.select(*DAILY_COLUMNS))
-            path = publish_single_csv(matrix, f"{out_dir.rstrip('/')}/{name}", ",", LABEL_COLUMNS)
-            result.files.append(path)
-            log.info("CSV File created successfully... %s", path)
-        except Exception as exc:  # the run reports the class and goes on
-            log.error("ERROR: daily %s report failed: %s", cls, exc)
-            failed.append(f"{cls}: {exc}")
+    with ThreadPoolExecutor(max_workers=len(items)) as pool:
+        futures = [pool.submit(publish, item) for item in items]
+        for ((cls, _group), _name), future in zip(items, futures):
+            try:
+                path = future.result()
+                result.files.append(path)
+                log.info("CSV File created successfully... %s", path)
+            except Exception as exc:  # the run reports the class and goes on
+                log.error("ERROR: daily %s report failed: %s", cls, exc)
+                failed.append(f"{cls}: {exc}")
     if failed:
         result.status, result.detail = "ERROR", "; ".join(failed)
     return result
