@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwatch.llm import decontaminate, jaccard_join, language_id, mixing, sharding
-from feedwatch.llm.tables import stored
+from feedwatch.llm.tables import spare, stored
 from feedwatch.sources.tables import read_table
 
 #: Below this score no language stands out.
@@ -32,24 +32,27 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, the first, of each group of near duplicates."""
+    row = spare(docs, "row")
     groups = jaccard_join.similar_documents(docs.select(ROW.alias("doc_id"), "text"))
-    others = stored(groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("row")), "copies")
-    return docs.withColumn("row", ROW).join(others, "row", "left_anti").select(*docs.columns)
+    others = stored(groups.filter("doc_id <> component_id").select(F.col("doc_id").alias(row)), "copies")
+    return docs.withColumn(row, ROW).join(others, row, "left_anti").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
+    row = spare(docs, "row")
     found = decontaminate.leaks(docs.select(ROW.alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
-    found = found.select(F.col("doc_id").alias("row")).distinct()
-    return docs.withColumn("row", ROW).join(found, "row", "left_anti").select(*docs.columns)
+    found = found.select(F.col("doc_id").alias(row)).distinct()
+    return docs.withColumn(row, ROW).join(found, row, "left_anti").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights."""
+    row, copies = spare(docs, "row"), spare(docs, "copies")
     mix = mixing.mixed(docs.select(ROW.alias("doc_id"), "text", "source"))
-    copies = mix.filter("copies > 0").select(F.col("doc_id").alias("row"), "copies")
-    taken = docs.withColumn("row", ROW).join(copies, "row")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    mix = mix.filter("copies > 0").select(F.col("doc_id").alias(row), F.sequence(F.lit(1), "copies").alias(copies))
+    taken = docs.withColumn(row, ROW).join(mix, row)
+    return taken.withColumn(copies, F.explode(copies)).select(*docs.columns)
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

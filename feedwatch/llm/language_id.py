@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwatch.llm import texts
+from feedwatch.llm.tables import spare
 
 #: Bytes of an n-gram.
 WIDTH = 5
@@ -147,4 +148,5 @@ def with_language(documents: DataFrame, filters: Filters, keep: list[str] | None
 
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     schema = documents.select(*columns, F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
-    return documents.select(*columns, F.col("text").alias("text"), has_letter.alias("has_letter")).mapInArrow(guess, schema)
+    read = [F.col("text").alias(spare(documents, "text")), has_letter.alias(spare(documents, "has_letter"))]
+    return documents.select(*columns, *read).mapInArrow(guess, schema)

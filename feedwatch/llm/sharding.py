@@ -72,6 +72,8 @@ def sharded(documents: DataFrame, shards: int = 40) -> DataFrame:
         plan.append((bundle[0], home, int(start[home])))
         start[home] += bundle[3]
     plan = documents.sparkSession.createDataFrame(plan, "bundle long, shard int, start long")
-    placed = bundled(documents.select(*kept, size.alias("size"), key.alias("key"))).join(F.broadcast(plan), "bundle")
+    own = [F.col(c).alias(f"column {i}") for i, c in enumerate(kept)]  # so that no name clashes with those used here
+    placed = bundled(documents.select(*own, "doc_id", size.alias("size"), key.alias("key"))).join(F.broadcast(plan), "bundle")
     within = F.row_number().over(Window.partitionBy("bundle").orderBy("key", "doc_id"))
-    return placed.select(*kept, "size", "shard", (F.col("start") + within - 1).alias("slot"))
+    back = [F.col(f"column {i}").alias(c) for i, c in enumerate(kept)]
+    return placed.select(*back, "size", "shard", (F.col("start") + within - 1).alias("slot"))

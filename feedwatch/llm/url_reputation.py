@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedwatch.llm.tables import spare
 from feedwatch.llm.texts import WORD, word_count
 
 #: Suffixes of two labels under which domains are registered.
@@ -54,9 +55,10 @@ def page_outcomes(pages: DataFrame) -> DataFrame:
     end in a run of symbols; usual signs of tables, menus and spam.
     """
     text = F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1>|<[^>]*>", " ")
-    counted = pages.withColumn("visible", text).withColumn("words", word_count(F.col("visible")))
-    odd = F.regexp_count("visible", F.lit(r"(?<![^\x20\x09-\x0D])([^\p{L}\x20\x09-\x0D]+|" + WORD + r"[^\p{L}\p{N}\x20\x09-\x0D]{2})(?![^\x20\x09-\x0D])"))
-    return counted.withColumn("bad", F.when(F.col("words") > 0, odd > F.col("words") / 5)).drop("visible", "words")
+    visible, words = spare(pages, "visible"), spare(pages, "words")
+    counted = pages.withColumn(visible, text).withColumn(words, word_count(F.col(visible)))
+    odd = F.regexp_count(visible, F.lit(r"(?<![^\x20\x09-\x0D])([^\p{L}\x20\x09-\x0D]+|" + WORD + r"[^\p{L}\p{N}\x20\x09-\x0D]{2})(?![^\x20\x09-\x0D])"))
+    return counted.withColumn("bad", F.when(F.col(words) > 0, odd > F.col(words) / 5)).drop(visible, words)
 
 
 def _strength(units: DataFrame) -> float:
@@ -114,12 +116,13 @@ def judged(pages: DataFrame, rules: Sequence[Rule], most: float = 0.5) -> DataFr
     count as one host.
     """
     pages = with_host(pages)
-    reputation = host_reputation(pages).select(F.col("host").alias("judged"), "at_least")
+    known, bound = spare(pages, "known"), spare(pages, "at_least")
+    reputation = host_reputation(pages).select(F.col("host").alias(known), F.col("at_least").alias(bound))
     site, verdict = _rule(rules)
-    own = F.when(F.col("at_least") > most, "block").otherwise("allow")
+    own = F.when(F.col(bound) > most, "block").otherwise("allow")
     return (
-        pages.join(reputation, F.col("host") == F.col("judged"), "left")
+        pages.join(reputation, F.col("host") == F.col(known), "left")
         .withColumn("rule", site)
         .withColumn("verdict", F.coalesce(verdict, own))
-        .drop("judged", "at_least")
+        .drop(known, bound)
     )
