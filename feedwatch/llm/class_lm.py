@@ -37,7 +37,7 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in texts.in_parts(batches, most=1 << 24):
         words, times = np.unique(_tokens(batch.column("text"))[0], return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(times)], ["word", "times"])
 
@@ -156,7 +156,7 @@ def learn(documents: DataFrame) -> tuple[Model, DataFrame]:
     shared, size = spark.sparkContext.broadcast(vocabulary), vocabulary.clustered + 1
 
     def count_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in texts.in_parts(batches):
             words, starts = _tokens(batch.column("text"))
             place = shared.value.find(words)[1]
             cells, times = np.unique(shared.value.steps(place, starts) * size + place, return_counts=True)
@@ -193,7 +193,7 @@ def scored(documents: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         rest = own.vocabulary.clustered
-        for batch in batches:
+        for batch in texts.in_parts(batches):
             words, starts = _tokens(batch.column("text"))
             times, place = own.vocabulary.find(words)
             base = np.log10(times + 1.0)

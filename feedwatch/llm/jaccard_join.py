@@ -88,65 +88,90 @@ def _first_places(places: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _by_place(order, blocks: int, percent: int):
-    """Deal the first shingles of all sets out to blocks by shingle, packed.
+    """Deal the first shingles of all sets out to blocks, packed.
 
-    A shingle that several sets of a task share leaves its task once, with a
-    mark; its sets are known to share it and need not meet elsewhere.
+    Within its block a shingle is known by 32 bits; two that share them cost a
+    needless comparison at most. Of a shingle that several sets of a batch share,
+    one row goes to its block, marked. The others are known to share it; they stay
+    in a block of the task, so no shingle weighs on its block.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own_order, task = order.value, TaskContext.get().partitionId()
         for batch in batches:
-            seen, keys, sizes, first = set(), [], [], []
+            seen, first = {}, []
             for shingles in texts.shingle_sets(batch.column("text")):
                 if len(shingles) and (key := _key(shingles)) not in seen:
-                    seen.add(key)
-                    keys.append(key)
-                    sizes.append(len(shingles))
+                    seen[key] = len(first)
                     first.append(_first_places(own_order(shingles), percent))
-            if not keys:
+            if not first:
                 continue
-            place = np.concatenate(first)
-            owner = np.repeat(np.arange(len(keys)), [len(x) for x in first])
-            by = np.argsort(place, kind="stable")
-            place, key, size = place[by], np.array(keys)[owner[by]], np.array(sizes)[owner[by]]
+            place = texts.mix(np.concatenate(first))
+            key = np.repeat(np.array(list(seen)), [len(x) for x in first])
+            by = np.argsort(place)
+            place, key = place[by], key[by]
             new = np.concatenate(([True], place[1:] != place[:-1]))
             shared = ~new | np.append(~new[1:], False)
-            block = np.where(new, (texts.mix(place) % np.uint64(blocks)).astype(np.int64), blocks + task)
+            home = (place % np.uint64(blocks)).astype(np.int64)
+            block = np.where(new, home, blocks + task)
             by = np.argsort(block, kind="stable")
-            block, columns = block[by], [x[by] for x in (place.view(np.int64), key, size, shared.astype(np.int64))]
+            block = block[by]
+            columns = [(place >> np.uint64(32)).astype(np.uint32)[by], key[by], home[by].astype(np.int32), shared[by]]
             cuts = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1])))
             ends = np.append(cuts[1:], len(block))
-            yield pa.RecordBatch.from_arrays([pa.array(block[cuts])] + [pa.array([x[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary()) for x in columns], ["block", "place", "key", "n", "shared"])
+            packed = [pa.array([x[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary()) for x in columns]
+            yield pa.RecordBatch.from_arrays([pa.array(block[cuts]), *packed], ["block", "place", "key", "home", "shared"])
 
     return run
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """First shingles that two different sets have, with all sets of this block that have them."""
+    """First shingles that two different sets have, with the sets of this block that have them."""
 
     def opened(parts: list[dict]) -> pa.RecordBatch:
-        place, key, n, shared = (np.concatenate([np.frombuffer(p[c], np.int64) for p in parts]) for c in ("place", "key", "n", "shared"))
+        kinds = {"place": np.uint32, "key": np.int64, "home": np.int32, "shared": bool}
+        place, key, home, shared = (np.concatenate([np.frombuffer(p[c], kind) for p in parts]) for c, kind in kinds.items())
+        place = home.astype(np.int64) << 32 | place
         by = np.lexsort((key, place))
-        place, key, n, shared = place[by], key[by], n[by], shared[by]
-        if len(place):
-            start = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
-            many = np.minimum.reduceat(key, start) < np.maximum.reduceat(key, start)
-            many |= np.maximum.reduceat(shared, start) > 0
-            keep = np.repeat(many, np.diff(np.append(start, len(place))))
-            keep[1:] &= (place[1:] != place[:-1]) | (key[1:] != key[:-1])
-            place, key, n = place[keep], key[keep], n[keep]
-        return pa.RecordBatch.from_arrays([pa.array(place), pa.array(key), pa.array(n)], ["place", "key", "n"])
+        place, key, shared = place[by], key[by], shared[by]
+        start = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
+        many = np.minimum.reduceat(key, start) < np.maximum.reduceat(key, start)
+        many |= np.logical_or.reduceat(shared, start)
+        keep = np.repeat(many, np.diff(np.append(start, len(place))))
+        keep[1:] &= (place[1:] != place[:-1]) | (key[1:] != key[:-1])
+        return pa.RecordBatch.from_arrays([pa.array(place[keep]), pa.array(key[keep])], ["place", "key"])
 
     rows = (row for batch in batches for row in batch.to_pylist())  # they come sorted by block
     for _, parts in groupby(rows, key=itemgetter("block")):
         yield opened(list(parts))
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [(_key(s), s.tobytes()) for s in texts.shingle_sets(batch.column("text")) if len(s)]
-        yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in found], pa.int64()), pa.array([s for _, s in found], pa.binary())], ["key", "shingles"])
+#: Bits of the filter for the documents whose sets are compared.
+FILTER_BITS = 1 << 26
+
+
+def _filter(ids: DataFrame) -> np.ndarray:
+    """A bit for the hash of every id; its size is fixed, and a full one lets all pass."""
+    bit = F.pmod("id", F.lit(FILTER_BITS))
+    words = ids.select(F.shiftright(bit, 5).alias("word"), F.expr(f"shiftleft(1L, cast(pmod(id, 32) as int))").alias("bit"))
+    words = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    out = np.zeros(FILTER_BITS // 32, np.uint32)
+    out[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return out
+
+
+def _sets(wanted):
+    """The sets of the documents that the filter lets pass."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = np.asarray(batch.column("id")) % FILTER_BITS
+            passed = batch.filter(pa.array((wanted.value[at >> 5] >> (at & 31).astype(np.uint32) & 1).astype(bool)))
+            for part in texts.in_parts([passed]):
+                found = [(_key(s), s.tobytes()) for s in texts.shingle_sets(part.column("text")) if len(s)]
+                yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in found], pa.int64()), pa.array([s for _, s in found], pa.binary())], ["key", "shingles"])
+
+    return run
 
 
 def linked(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -200,10 +225,10 @@ def _open(percent: int):
     return run
 
 
-def _group_pairs(first: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+def _group_pairs(first: DataFrame, classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Groups of similar sets (``group``, ``key``) and the pairs of groups that may hold a link (``g``, ``h``)."""
     hubs = first.groupBy("place").agg(F.min("key").alias("hub"))
-    labels = first.join(hubs, "place").groupBy("key").agg(F.min("hub").alias("hub"), F.first("n").alias("n"))
+    labels = first.join(hubs, "place").groupBy("key").agg(F.min("hub").alias("hub")).join(classes.select("key", "n"), "key")
     labels = labels.withColumn("band", F.floor(F.log("n") / F.log(F.lit(1.05))))
     parts = labels.groupBy("hub", "band").agg(F.ceil(F.sum(F.col("n") + 64) / GROUP_SHINGLES).alias("parts"))
     members = labels.join(parts, ["hub", "band"]).select(
@@ -211,7 +236,7 @@ def _group_pairs(first: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     )
     members = stored(members, "groups")
     about = members.groupBy("group").agg(F.min("n").alias("low"), F.max("n").alias("high"), F.count("*").alias("members"))
-    matrix = stored(first.select("place", "key").join(members.select("key", "group"), "key").select("place", "group").distinct(), "matrix")
+    matrix = stored(first.join(members.select("key", "group"), "key").select("place", "group").distinct(), "matrix")
     g, h = matrix.withColumnRenamed("group", "g"), matrix.withColumnRenamed("group", "h")
     overlap = g.join(h, "place").filter("g < h").groupBy("g", "h").agg(F.count("*").alias("overlap"))
     ends = [about.select(*(F.col(c).alias(("" if c == "group" else x) + (x if c == "group" else c)) for c in ("group", "low", "high"))) for x in "gh"]
@@ -247,24 +272,25 @@ def similar_documents(documents: DataFrame, percent: int = 75) -> DataFrame:
     total = docs.agg(F.sum("n")).first()[0] or 0
     blocks = max(1, total * (100 - percent) // 100 // BLOCK_SHINGLES)
     first = stored(
-        texts_only.mapInArrow(_by_place(order, blocks, percent), "block long, place binary, key binary, n binary, shared binary")
+        texts_only.mapInArrow(_by_place(order, blocks, percent), "block long, place binary, key binary, home binary, shared binary")
         .repartition("block")
         .sortWithinPartitions("block")
-        .mapInArrow(_shared, "place long, key long, n long"),
+        .mapInArrow(_shared, "place long, key long"),
         "first",
     )
-    members, pairs = _group_pairs(first, percent)
+    classes = stored(docs.filter("key is not null").groupBy("key").agg(F.min("doc_id").alias("least"), F.min("n").alias("n")), "classes")
+    members, pairs = _group_pairs(first, classes, percent)
     pairs = stored(pairs, "pairs")
 
-    opened = pairs.select(F.col("g").alias("group")).union(pairs.select("h")).distinct()
-    wanted = members.join(opened, "group", "left_semi").select("key").distinct()
-    classes = docs.filter("key is not null").groupBy("key").agg(F.min("doc_id").alias("least"))
-    ids = classes.join(wanted, "key", "left_semi").select(F.col("least").alias("id")).distinct()
-    sets = texts_only.join(ids, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").mapInArrow(_sets, "key long, shingles binary")
-    sets = stored(members.select("group", "key").join(sets.groupBy("key").agg(F.first("shingles").alias("shingles")), "key"), "members")
-    left = pairs.join(sets, F.col("g") == F.col("group")).select("g", "h", "key", F.lit(False).alias("second"), "shingles")
-    right = pairs.filter("g <> h").join(sets, F.col("h") == F.col("group")).select("g", "h", "key", F.lit(True).alias("second"), "shingles")
-    links = left.union(right).repartition("g", "h").sortWithinPartitions("g", "h").mapInArrow(_open(percent), "a long, b long")
+    left = pairs.join(members, F.col("g") == F.col("group")).select("g", "h", "key", F.lit(False).alias("second"))
+    right = pairs.filter("g <> h").join(members, F.col("h") == F.col("group")).select("g", "h", "key", F.lit(True).alias("second"))
+    sides = stored(left.union(right), "sides")
+    doc_hash = F.xxhash64(F.coalesce("doc_id", F.lit(0)))
+    wanted = _filter(sides.select("key").distinct().join(classes, "key").select(F.xxhash64(F.coalesce("least", F.lit(0))).alias("id")))
+    sets = documents.select(doc_hash.alias("id"), "text").mapInArrow(_sets(spark.sparkContext.broadcast(wanted)), "key long, shingles binary")
+    sets = sets.groupBy("key").agg(F.first("shingles").alias("shingles"))
+    opened = sides.join(sets, "key").repartition("g", "h").sortWithinPartitions("g", "h")
+    links = opened.select("g", "h", "key", "second", "shingles").mapInArrow(_open(percent), "a long, b long")
 
     found = components(links).join(classes, F.col("node") == F.col("key")).select("key", "component", "least")
     smallest = found.groupBy("component").agg(F.min("least").alias("component_id"))

@@ -103,7 +103,7 @@ def learn(labelled: DataFrame, sample: int = SAMPLE) -> Filters:
         chosen |= (F.col("lang") == name) & (F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(min(1, sample / sizes[name]) * (1 << 30)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in texts.in_parts(batches):
             data, offsets = texts.text_bytes(batch.column("text"))
             owner = np.repeat(np.asarray(batch.column("language")), np.diff(offsets)).astype(np.uint64)
             keys, times = np.unique(_grams(data, offsets) | owner << np.uint64(8 * WIDTH), return_counts=True)
@@ -133,11 +133,12 @@ def with_language(documents: DataFrame, filters: Filters, keep: list[str] | None
     """
     columns = [c for c in keep or documents.columns if c.lower() not in ("lang_pred", "score")]
     known = documents.sparkSession.sparkContext.broadcast(filters)
+    text_name = spare(documents, "text")
 
     def guess(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = known.value
         names = np.array([*own.languages, UNKNOWN], object)
-        for batch in batches:
+        for batch in texts.in_parts(batches, text_name):
             *kept, text, has_letter = batch.columns
             shares = own.shares(*texts.text_bytes(text))
             total = shares.sum(1)
@@ -148,5 +149,5 @@ def with_language(documents: DataFrame, filters: Filters, keep: list[str] | None
 
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     schema = documents.select(*columns, F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
-    read = [F.col("text").alias(spare(documents, "text")), has_letter.alias(spare(documents, "has_letter"))]
+    read = [F.col("text").alias(text_name), has_letter.alias(spare(documents, "has_letter"))]
     return documents.select(*columns, *read).mapInArrow(guess, schema)

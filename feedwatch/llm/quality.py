@@ -126,7 +126,7 @@ def learn(documents: DataFrame, labels: DataFrame, metadata: Sequence[str] = (),
     size = WORDS + BINS * (STATISTICS + len(metadata))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in texts.in_parts(batches):
             number, value, starts = features(batch.column("text"), [batch.column(c) for c in metadata])
             cuts = list(zip(starts[:-1], starts[1:]))
             columns = [pa.array([x[a:b].tobytes() for a, b in cuts], pa.binary()) for x in (number, value)]
@@ -151,7 +151,7 @@ def with_quality(documents: DataFrame, model: Machine, metadata: Sequence[str] =
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in texts.in_parts(batches):
             found = shared.value.score(*features(batch.column("text"), [batch.column(c) for c in metadata]))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found)], ["doc_id", "quality_score"])
 

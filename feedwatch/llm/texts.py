@@ -9,7 +9,7 @@ no Python string is made for a word or a document.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -54,8 +54,18 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at.astype(np.int64) - at[0]
 
 
-def lower(data: np.ndarray) -> np.ndarray:
-    return _LOWER[data]
+def in_parts(batches: Iterable[pa.RecordBatch], column: str = "text", most: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``most`` bytes of text, or of one row.
+
+    Working arrays take many times the room of the text, so they are made for a part at a time.
+    """
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy()
+        part = np.cumsum(sizes, dtype=np.int64) // most
+        cuts = np.flatnonzero(np.diff(part)) + 1
+        for a, b in zip([0, *cuts], [*cuts, len(batch)]):
+            if b > a:
+                yield batch.slice(a, b - a)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -118,19 +128,20 @@ def shingle_sets(column: pa.Array, width: int = 5) -> Iterator[np.ndarray]:
     A text of fewer words has one shingle, its whole sequence; one without
     words has none.
     """
-    words, by_text = word_hashes(*text_bytes(column))
-    n = len(words)
-    runs = np.zeros(max(0, n - width + 1), np.uint64)
-    for k in range(width):
-        runs += words[k : n - width + 1 + k] * _PLACE[k]
-    runs = mix(runs)
-    for lo, hi in zip(by_text[:-1].tolist(), by_text[1:].tolist()):
-        if hi - lo >= width:
-            yield distinct(np.sort(runs[lo : hi - width + 1]))
-        elif hi > lo:
-            yield mix((words[lo:hi] * _PLACE[width : width + hi - lo]).sum(keepdims=True) + np.uint64(hi - lo))
-        else:
-            yield runs[:0]
+    for part in in_parts([pa.RecordBatch.from_arrays([column], ["text"])]):
+        words, by_text = word_hashes(*text_bytes(part.column(0)))
+        n = len(words)
+        runs = np.zeros(max(0, n - width + 1), np.uint64)
+        for k in range(width):
+            runs += words[k : n - width + 1 + k] * _PLACE[k]
+        runs = mix(runs)
+        for lo, hi in zip(by_text[:-1].tolist(), by_text[1:].tolist()):
+            if hi - lo >= width:
+                yield distinct(np.sort(runs[lo : hi - width + 1]))
+            elif hi > lo:
+                yield mix((words[lo:hi] * _PLACE[width : width + hi - lo]).sum(keepdims=True) + np.uint64(hi - lo))
+            else:
+                yield runs[:0]
 
 
 def counts_by_group(groups: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
