@@ -25,9 +25,7 @@ def one_spaced(text: Column) -> Column:
 
 def _named(rows: DataFrame, *content: str) -> DataFrame:
     """Add ``name``: the smallest ``at`` of the rows with the same content."""
-    same = [F.col(f"n.{c}").eqNullSafe(F.col(f"r.{c}")) for c in content]
-    names = rows.groupBy(*content).agg(F.min("at").alias("name"))
-    return rows.alias("r").join(names.alias("n"), same).select("r.*", "n.name")
+    return rows.join(rows.groupBy(*content).agg(F.min("at").alias("name")), list(content))
 
 
 def text_identities(documents: DataFrame) -> DataFrame:
@@ -50,7 +48,7 @@ def text_identities(documents: DataFrame) -> DataFrame:
         longest = -(-longest // 2)
         pairs = level.groupBy("row", F.floor(F.col("place") / 2).alias("place")).agg(
             F.max(F.when(F.col("place") % 2 == 0, F.col("name"))).alias("left"),
-            F.max(F.when(F.col("place") % 2 == 1, F.col("name"))).alias("right"),
+            F.max(F.when(F.col("place") % 2 == 1, F.col("name")).otherwise(-1)).alias("right"),  # -1: none, at the end
         )
         pairs = stored(pairs, "pairs").withColumn("at", F.monotonically_increasing_id())
         level = stored(_named(pairs, "left", "right").select("row", "place", "name"), "names")
