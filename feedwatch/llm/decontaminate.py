@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from feedwatch.llm.tables import stored
 
 #: One edit is allowed for so many characters of an item.
-CHARS_PER_EDIT = 16
+CHARS_PER_EDIT = 12
 #: Items shorter than this are too common to tell a leak.
 LEAST_CHARS = 32
 #: Characters of the items that tasks hold at a time. More items take more passes over the documents.
@@ -57,12 +57,18 @@ def least_distance(item: str, text: str) -> int:
     return best
 
 
+def _grams(text: str) -> list[str]:
+    return [text[i : i + 4] for i in range(len(text) - 3)]
+
+
 def _search(items: list[tuple[int, str]]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder, owners = ahocorasick.Automaton(), {}
         for number, (_, item) in enumerate(items):
             for start, piece in pieces(item):
                 owners.setdefault(piece, []).append((number, start))
+        # An edit destroys four of an item's runs of four characters at most. Most chance hits lack more.
+        grams = [_grams(item) for _, item in items]
         for piece, found in owners.items():
             finder.add_word(piece, (len(piece), found))
         finder.make_automaton()
@@ -79,6 +85,9 @@ def _search(items: list[tuple[int, str]]):
                             continue
                         seen[number] = at
                         part = text[max(0, at - edits) : at + len(item) + edits]
+                        there = set(_grams(part))
+                        if sum(g in there for g in grams[number]) < len(grams[number]) - 4 * edits:
+                            continue
                         distance = 0 if item in part else least_distance(item, part)
                         if distance <= edits:
                             best[number] = min(distance, best.get(number, distance))
