@@ -24,7 +24,7 @@ from feedwatch.llm import texts
 from feedwatch.llm.tables import stored
 
 #: Words whose counts all tasks hold, at most: 16 bytes each.
-FREQUENT = 1 << 19
+FREQUENT = 1 << 18
 #: Words that are clustered, and their classes.
 CLUSTERED, CLASSES = 1 << 10, 48
 END = np.uint64(0x0123456789ABCDEF)
