@@ -29,17 +29,17 @@ class Layout:
 
 
 LAYOUTS = (
-    Layout("messages array<struct<role string, content string>>", "transform(messages, m -> struct(m.role, m.content))"),
+    Layout("messages array<struct<role string, content string>>", "transform(messages, m -> struct(m.role AS role, m.content AS text))"),
     Layout(
         "conversations array<struct<from string, value string>>",
-        "transform(conversations, m -> struct(CASE m.from WHEN 'human' THEN 'user' WHEN 'gpt' THEN 'assistant' ELSE m.from END, m.value))",
+        "transform(conversations, m -> struct(CASE m.from WHEN 'human' THEN 'user' WHEN 'gpt' THEN 'assistant' ELSE m.from END AS role, m.value AS text))",
     ),
-    Layout("prompt string, response string", "array(struct('user', prompt), struct('assistant', response))"),
-    Layout("prompt string, completion string", "array(struct('user', prompt), struct('assistant', completion))"),
-    Layout("instruction string, output string", "array(struct('user', instruction), struct('assistant', output))"),
+    Layout("prompt string, response string", "array(struct('user' AS role, prompt AS text), struct('assistant' AS role, response AS text))"),
+    Layout("prompt string, completion string", "array(struct('user' AS role, prompt AS text), struct('assistant' AS role, completion AS text))"),
+    Layout("instruction string, output string", "array(struct('user' AS role, instruction AS text), struct('assistant' AS role, output AS text))"),
     Layout(
         "instruction string, input string, output string",
-        "array(struct('user', concat_ws('\\n\\n', instruction, nullif(input, ''))), struct('assistant', output))",
+        "array(struct('user' AS role, concat_ws('\\n\\n', instruction, nullif(input, '')) AS text), struct('assistant' AS role, output AS text))",
     ),
 )
 #: One row per turn; the rows of a conversation share its id.
@@ -101,10 +101,12 @@ def canonical_turns_of_json(records: DataFrame, column: str = "record") -> DataF
     known, by_fingerprint = layouts()
     record = F.col(column)
     lists = sorted({p.split("[]")[0] for p in known if "[]" in p})
-    nested = [
-        F.transform(F.json_object_keys(F.get_json_object(record, f"$.{name}[0]")), lambda k, name=name: F.concat(F.lit(f"{name}[]."), k))
-        for name in lists
-    ]
+
+    def keys_in(name: str) -> Column:
+        keys = F.json_object_keys(F.get_json_object(record, f"$.{name}[0]"))
+        return F.transform(keys, lambda key: F.concat(F.lit(f"{name}[]."), key))
+
+    nested = map(keys_in, lists)
     empty = F.array().cast("array<string>")
     paths = F.array_distinct(F.concat(*(F.coalesce(p, empty) for p in (F.json_object_keys(record), *nested))))
     paths = F.array_sort(F.array_intersect(paths, F.array(*map(F.lit, sorted(known)))))

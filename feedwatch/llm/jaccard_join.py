@@ -54,13 +54,12 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if keys[-1] not in seen and len(shingles):
                 seen.add(keys[-1])
                 found.append(shingles)
-        ordered = np.sort(np.concatenate(found)) if found else np.empty(0, np.uint64)
-        first = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1]))) if len(ordered) else []
-        times = np.diff(np.append(first, len(ordered)))
-        common = ordered[np.asarray(first, np.int64)[times >= 3]].view(np.int64)
-        none = pa.nulls(len(common), pa.int64())
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.nulls(len(sizes), pa.int64()), pa.nulls(len(sizes), pa.int64())], ["doc_id", "n", "key", "shingle", "times"])
-        yield pa.RecordBatch.from_arrays([none, none, none, pa.array(common), pa.array(times[times >= 3])], ["doc_id", "n", "key", "shingle", "times"])
+        common, times = np.unique(np.concatenate([*found, np.empty(0, np.uint64)]), return_counts=True)
+        common, times = common[times >= 3].view(np.int64), times[times >= 3]
+        names, none = ["doc_id", "n", "key", "shingle", "times"], pa.nulls(len(common), pa.int64())
+        about = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.nulls(len(sizes), pa.int64())]
+        yield pa.RecordBatch.from_arrays([*about, about[-1]], names)
+        yield pa.RecordBatch.from_arrays([none, none, none, pa.array(common, pa.int64()), pa.array(times, pa.int64())], names)
 
 
 class _Order:

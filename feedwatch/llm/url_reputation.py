@@ -96,12 +96,16 @@ def host_reputation(outcomes: DataFrame, bound: float = 1.645) -> DataFrame:
     prior = F.lit(((everything[1] or 0) + 0.5) / ((everything[0] or 0) + 1))
     weights = [_strength(level.filter("n > 0")) for level in (suffixes, domains, hosts)]
 
-    def shrunk(level: DataFrame, prior: Column, weight: float, name: str) -> DataFrame:
-        return level.withColumn(name, (F.col("bad") + prior * weight) / (F.col("n") + weight))
-
-    suffixes = shrunk(suffixes, prior, weights[0], "of_suffix").select("suffix", "of_suffix")
-    domains = shrunk(domains.join(suffixes, "suffix"), F.col("of_suffix"), weights[1], "of_domain").select("suffix", "domain", "of_domain")
-    hosts = shrunk(hosts.join(domains, ["suffix", "domain"]), F.col("of_domain"), weights[2], "share")
+    def of_others(upper: str, lower: str, prior: Column, weight: float) -> Column:
+        """Share of bad pages in the upper level without the lower one's own, shrunk to ``prior``."""
+        n, bad = F.col(f"{upper}_n") - F.col(f"{lower}_n"), F.col(f"{upper}_bad") - F.col(f"{lower}_bad")
+        return (bad + prior * weight) / (n + weight)
+
+    levels = {"suffix": suffixes, "domain": domains, "host": hosts}
+    suffixes, domains, hosts = (df.withColumnsRenamed({"n": f"{name}_n", "bad": f"{name}_bad"}) for name, df in levels.items())
+    domains = domains.join(suffixes, "suffix").withColumn("of_suffix", of_others("suffix", "domain", prior, weights[0]))
+    hosts = hosts.join(domains, ["suffix", "domain"]).withColumn("of_domain", of_others("domain", "host", F.col("of_suffix"), weights[1]))
+    hosts = hosts.withColumn("n", F.col("host_n")).withColumn("share", (F.col("host_bad") + F.col("of_domain") * weights[2]) / (F.col("n") + weights[2]))
     spread = F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("n") + weights[2] + 1))
     return hosts.select("host", "share", F.greatest(F.lit(0.0), F.col("share") - bound * spread).alias("at_least"))
 
