@@ -36,28 +36,40 @@ def _tables(spark: SparkSession, data_dir: str) -> MarketTables:
 # ---- daily and monthly reports ------------------------------------------------
 
 
+def _published(spark: SparkSession, rows: DataFrame, asset_class: str, grain: str) -> DataFrame:
+    as_of = report_date(spark)
+    publish = reports.publish_daily if grain == "daily" else reports.publish_monthly
+    return reports.published_report(rows, asset_class, as_of, f"{output_root(spark)}/{grain}/{as_of.isoformat()}", publish)
+
+
 def daily_equity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.daily_equity_report(_tables(spark, data_dir), report_date(spark))
+    """Daily equity counts; writes one file per country group."""
+    return _published(spark, reports.daily_equity_report(_tables(spark, data_dir), report_date(spark)), "equity", "daily")
 
 
 def daily_index_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.daily_report(_tables(spark, data_dir), "index", report_date(spark))
+    """Daily index counts; writes the report file."""
+    return _published(spark, reports.daily_report(_tables(spark, data_dir), "index", report_date(spark)), "index", "daily")
 
 
 def daily_fund_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.daily_report(_tables(spark, data_dir), "fund", report_date(spark))
+    """Daily fund counts; writes the report file."""
+    return _published(spark, reports.daily_report(_tables(spark, data_dir), "fund", report_date(spark)), "fund", "daily")
 
 
 def monthly_equity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.monthly_report(_tables(spark, data_dir), "equity", report_date(spark))
+    """Monthly equity counts; writes the report file."""
+    return _published(spark, reports.monthly_report(_tables(spark, data_dir), "equity", report_date(spark)), "equity", "monthly")
 
 
 def monthly_index_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.monthly_report(_tables(spark, data_dir), "index", report_date(spark))
+    """Monthly index counts; writes the report file."""
+    return _published(spark, reports.monthly_report(_tables(spark, data_dir), "index", report_date(spark)), "index", "monthly")
 
 
 def monthly_fund_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.monthly_report(_tables(spark, data_dir), "fund", report_date(spark))
+    """Monthly fund counts; writes the report file."""
+    return _published(spark, reports.monthly_report(_tables(spark, data_dir), "fund", report_date(spark)), "fund", "monthly")
 
 
 def daily_coverage_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,16 +277,18 @@ def scan_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_with_contract(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, _rejected = contracts.scan_with_contract(read_table(spark, data_dir, "extract_files"))
+    """Records of extracts that pass the contract; lists the rejected files under ``rejected_extracts``."""
+    rows, rejected = contracts.scan_with_contract(read_table(spark, data_dir, "extract_files"))
+    rejected.write.parquet(fresh_dir(spark, "rejected_extracts"))
     return rows
 
 
 def snapshot_to_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_table(spark, data_dir, "extract_files")
     table = f"extract_load_{uuid.uuid4().hex[:12]}"
-    return snapshot_loads.load_newest_extracts(
-        files, table, report_date(spark), location=fresh_dir(spark, table)
-    ).rows
+    load = snapshot_loads.load_newest_extracts(files, table, report_date(spark), location=fresh_dir(spark, table))
+    load.rejected.write.parquet(fresh_dir(spark, "rejected_extracts"))
+    return load.rows
 
 
 def profile_storage_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -316,7 +330,7 @@ def cached_table_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     start, end = date(2025, 4, 1), report_date(spark)
-    # progress is kept per input folder and range, so a rerun resumes its own backfill
+    # progress is kept per input folder and range: a stopped run resumes, a finished one is built anew
     source = hashlib.md5(data_dir.encode("utf-8")).hexdigest()[:12]
     out = f"{output_root(spark)}/backfill/{source}/{start.isoformat()}_{end.isoformat()}"
     return backfill.run_backfill(_tables(spark, data_dir), start, end, out)

@@ -105,7 +105,7 @@ def parse_run_logs(run_logs: DataFrame) -> DataFrame:
     line = F.col("line")
     parts = [F.regexp_extract(line, LINE_PATTERN, i) for i in range(1, 5)]
     matched = F.coalesce(line.rlike(LINE_PATTERN), F.lit(False))
-    logged_at = F.try_to_timestamp(parts[0], F.lit("yyyyMMdd HH:mm:ss")).cast("timestamp_ntz")
+    logged_at = F.regexp_replace(parts[0], r"^(\d{4})(\d{2})(\d{2}) ", "$1-$2-$3 ").try_cast("timestamp_ntz")
     ok = matched & logged_at.isNotNull()
     return (
         run_logs.select("run_id", "line_no", "line")

@@ -65,7 +65,7 @@ _SPARK_TYPE = {
     "SMALLINT": "SMALLINT",
     "INTEGER": "INT",
     "BIGINT": "BIGINT",
-    "REAL": "FLOAT",
+    "REAL": "DOUBLE",
     "BOOLEAN": "BOOLEAN",
     "DATE": "DATE",
     "TIMESTAMP": "TIMESTAMP_NTZ",
@@ -130,7 +130,7 @@ def next_version_name(existing, base: str, with_date: bool = False, run_date: da
     A name counts as a version when it is exactly the base, ``_v``, digits and
     an optional ``_`` plus eight digits.
     """
-    pattern = re.compile(re.escape(base) + r"_v(\d+)(?:_\d{8})?")
+    pattern = re.compile(re.escape(base) + r"_v(\d+)(?:_\d{8})?", re.IGNORECASE)
     versions = [int(m.group(1)) for n in existing if (m := pattern.fullmatch(n))]
     name = f"{base}_v{(max(versions) + 1) if versions else 1:03d}"
     if with_date:

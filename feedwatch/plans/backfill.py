@@ -5,10 +5,10 @@ date whose window holds that day. The backfill therefore counts each cell
 once over the whole span and fans it out to the report dates that see it
 (at most 12 weekdays each), instead of rerunning the daily job per date.
 
-Progress is kept per report date: rows are written to a table partitioned by
-``as_of`` (dynamic partition overwrite, so a rerun replaces a date instead of
-adding to it), and a marker per date records completion. A stopped backfill
-resumes with the dates that have no marker.
+Each run has a folder of its own. Its rows are written to a table partitioned
+by ``as_of``, then, if asked for, the dates' report files, then a marker for each date. A
+stopped run resumes with the dates that have no marker. After a finished run
+the next call starts a new one, so late quotes are counted.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwatch.plans.reports import DAILY_COLUMNS, daily_rows
+from feedwatch.plans.reports import DAILY_COLUMNS, daily_files, daily_rows, publish
 from feedwatch.sources.files import list_names, write_text
 from feedwatch.sources.tables import MarketTables
 from feedwatch.specs import DAILY_WINDOW_DAYS
@@ -26,6 +26,9 @@ from feedwatch.specs import DAILY_WINDOW_DAYS
 BACKFILL_COLUMNS = ("as_of", "asset_class", "country_group", *DAILY_COLUMNS)
 
 
+FINISHED = "finished"
+
+
 def report_dates(start: date, end: date) -> list[date]:
     """Monday-to-Friday report dates of an inclusive range (empty if start > end)."""
     days = (end - start).days + 1
@@ -42,28 +45,45 @@ def backfill_rows(tables: MarketTables, start: date, end: date) -> DataFrame:
     return cells.select(F.explode(seen_by).alias("as_of"), *cells.columns).select(*BACKFILL_COLUMNS)
 
 
-def run_backfill(tables: MarketTables, start: date, end: date, out_dir: str, chunk: int = 20) -> DataFrame:
-    """Write the backfill under ``out_dir`` in chunks of report dates; resume after a stop.
+def run_backfill(tables: MarketTables, start: date, end: date, out_dir: str, chunk: int = 20, files: bool = False) -> DataFrame:
+    """Write the rows of every report date under ``out_dir``, in chunks of dates.
+
+    With ``files`` each date's six report files are written as well, each by a small job.
 
-    Returns the rows of the range read back from the table.
+    Returns the rows of the range read back from the run's table.
     """
     spark = tables.quotes.sparkSession
-    rows_path, done_path = f"{out_dir.rstrip('/')}/rows", f"{out_dir.rstrip('/')}/_done"
-    done = set(list_names(spark, done_path))
-    todo = [d for d in report_dates(start, end) if d.isoformat() not in done]
+    dates = report_dates(start, end)
+    if not dates:
+        return backfill_rows(tables, start, end).limit(0)
+    runs = f"{out_dir.rstrip('/')}/runs"
+    last = max((int(n) for n in list_names(spark, runs) if n.isdigit()), default=0)
+    if not last or FINISHED in list_names(spark, f"{runs}/{last:06d}/done"):
+        last += 1
+    run = f"{runs}/{last:06d}"
+    done = set(list_names(spark, f"{run}/done"))
+    todo = [d for d in dates if d.isoformat() not in done]
     for i in range(0, len(todo), chunk):
         part = todo[i : i + chunk]
-        rows = backfill_rows(tables, part[0], part[-1]).where(F.col("as_of").isin(part))
+        rows = backfill_rows(tables, part[0], part[-1]).where(F.col("as_of").isin(part)).coalesce(1).cache()  # counts are few
         (
             rows.repartition("as_of")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("as_of")
-            .parquet(rows_path)
+            .parquet(f"{run}/rows")
         )
+        matrices = {
+            f"{d.isoformat()}/{name}": matrix
+            for d in (part if files else ())
+            for name, matrix in daily_files(rows.where(F.col("as_of") == F.lit(d)), d).items()
+        }
+        _, failed = publish(matrices, f"{run}/reports", ",")
+        if failed:
+            raise RuntimeError("; ".join(failed))
         for d in part:
-            write_text(spark, f"{done_path}/{d.isoformat()}", "")
-    if not report_dates(start, end) or not list_names(spark, rows_path):
-        return backfill_rows(tables, start, end).limit(0)
-    table = spark.read.parquet(rows_path)
-    return table.where((F.col("as_of") >= F.lit(start)) & (F.col("as_of") <= F.lit(end))).select(*BACKFILL_COLUMNS)
+            write_text(spark, f"{run}/done/{d.isoformat()}", "")
+        rows.unpersist()
+    write_text(spark, f"{run}/done/{FINISHED}", "")
+    schema = backfill_rows(tables, start, end).schema
+    return spark.read.schema(schema).parquet(f"{run}/rows").select(*BACKFILL_COLUMNS)

@@ -73,7 +73,7 @@ def current_version(spark: SparkSession, path: str) -> tuple[int, dict]:
     """(number, manifest) of the newest committed version; (0, empty) for none."""
     numbers = [int(n[:-5]) for n in list_names(spark, f"{path}/_versions") if n.endswith(".json") and n[:-5].isdigit()]
     if not numbers:
-        return 0, {"partitions": {}, "last_batch": None}
+        return 0, {"partitions": {}}
     version = max(numbers)
     return version, json.loads(read_text(spark, f"{path}/_versions/{version:010d}.json"))
 
@@ -135,6 +135,8 @@ def read_versioned(
     """Rows of the newest version of a table (or of ``version``), optionally of some months."""
     if version is None:
         _, manifest = current_version(spark, path)
+    elif version == 0:
+        manifest = {"partitions": {}}
     else:
         manifest = json.loads(read_text(spark, f"{path}/_versions/{version:010d}.json"))
     folders = [
@@ -168,40 +170,62 @@ def _month_of(part: str) -> str:
 def write_presence(presence: DataFrame, path: str) -> DataFrame:
     """Commit ``presence`` as the whole new content of the table and read it back."""
     spark = presence.sparkSession
-    version, manifest = current_version(spark, path)
+    version, _ = current_version(spark, path)
     write_id = uuid.uuid4().hex
     parts = _write_rows(presence, path, write_id)
-    new = {"partitions": {p: [write_id] for p in parts}, "last_batch": manifest.get("last_batch")}
-    _commit(spark, path, version + 1, new)
+    _commit(spark, path, version + 1, {"partitions": {p: [write_id] for p in parts}})
     return read_presence(spark, path)
 
 
-def replace_months(rows: DataFrame, path: str, months: list[str], columns=COLUMNS, last_batch=None) -> int:
+def _base(spark: SparkSession, path: str, version: int | None) -> tuple[int, dict]:
+    """The version a change builds on: the one its rows were read from, or the newest."""
+    newest, manifest = current_version(spark, path)
+    if version not in (None, newest):
+        raise ConcurrentCommitError(f"{path} has moved from version {version} to {newest}")
+    return newest, manifest
+
+
+def replace_months(rows: DataFrame, path: str, months: list[str], columns=COLUMNS, version: int | None = None) -> int:
     """Commit a version whose rows in ``months`` are exactly ``rows``; other months are kept.
 
-    ``rows`` must lie within ``months``. Returns the committed version.
+    ``rows`` must lie within ``months``. If they derive from rows of the table,
+    ``version`` is the version read; the commit fails if another came between.
+    Returns the committed version.
     """
     spark = rows.sparkSession
-    version, manifest = current_version(spark, path)
+    version, manifest = _base(spark, path, version)
     write_id = uuid.uuid4().hex
     parts = _write_rows(rows, path, write_id, columns)
     live = {p: w for p, w in manifest["partitions"].items() if _month_of(p) not in months}
     live.update({p: [write_id] for p in parts})
-    batch = manifest.get("last_batch") if last_batch is None else last_batch
-    return _commit(spark, path, version + 1, {"partitions": live, "last_batch": batch})
+    return _commit(spark, path, version + 1, {"partitions": live})
 
 
-def append_rows(rows: DataFrame, path: str, columns=COLUMNS, last_batch=None) -> int:
-    """Commit a version holding the current rows plus ``rows``; returns the version."""
+def append_rows(rows: DataFrame, path: str, columns=COLUMNS, version: int | None = None) -> int:
+    """Commit a version holding the current rows plus ``rows``; returns the version.
+
+    ``version`` is as in :func:`replace_months`. Without rows nothing is committed.
+    """
     spark = rows.sparkSession
-    version, manifest = current_version(spark, path)
+    version, manifest = _base(spark, path, version)
     write_id = uuid.uuid4().hex
     parts = _write_rows(rows, path, write_id, columns)
+    if not parts:
+        return version
     live = {p: list(w) for p, w in manifest["partitions"].items()}
     for p in parts:
         live.setdefault(p, []).append(write_id)
-    batch = manifest.get("last_batch") if last_batch is None else last_batch
-    return _commit(spark, path, version + 1, {"partitions": live, "last_batch": batch})
+    return _commit(spark, path, version + 1, {"partitions": live})
+
+
+def retried(change, tries: int = 5):
+    """Run ``change``, which reads a version and commits on it, again if another writer came between."""
+    for left in reversed(range(tries)):
+        try:
+            return change()
+        except ConcurrentCommitError:
+            if not left:
+                raise
 
 
 def refresh_window(
@@ -224,7 +248,13 @@ def refresh_window(
     months = months_between(start, end)
     in_window = (F.col("quote_date") >= F.lit(start)) & (F.col("quote_date") <= F.lit(end))
     month_of = F.date_format("quote_date", "yyyy-MM")
-    kept = read_presence(spark, path, months=months).where(month_of.isin(months) & ~in_window)
-    fresh = all_class_daily_presence(quotes.where(in_window), instruments)
-    replace_months(kept.unionByName(fresh), path, months)
+    in_years = F.col("shard_year").between(start.year, end.year)
+    fresh = all_class_daily_presence(quotes.where(in_window & in_years), instruments)
+
+    def refresh() -> None:
+        version, _ = current_version(spark, path)
+        kept = read_presence(spark, path, version, months).where(month_of.isin(months) & ~in_window)
+        replace_months(kept.unionByName(fresh), path, months, version=version)
+
+    retried(refresh)
     return read_presence(spark, path)

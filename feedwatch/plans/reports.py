@@ -14,9 +14,11 @@ are cached once for the several files written from them.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -119,39 +121,72 @@ def daily_file_names(as_of: date) -> dict[tuple[str, str | None], str]:
     return names
 
 
+def publish(parts: dict[str, Callable[[], DataFrame]], out_dir: str, sep: str) -> tuple[list[str], list[str]]:
+    """Write each matrix as one CSV file of the given name; returns the paths and what failed.
+
+    The small jobs are submitted together; Spark runs them side by side.
+    """
+    files, failed = [], []
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        futures = {
+            name: pool.submit(lambda m=matrix, n=name: publish_single_csv(m(), f"{out_dir.rstrip('/')}/{n}", sep, LABEL_COLUMNS))
+            for name, matrix in parts.items()
+        }
+        for name, future in futures.items():
+            try:
+                files.append(future.result())
+                log.info("report written: %s", files[-1])
+            except Exception as exc:  # the run reports the file and goes on
+                log.error("ERROR: report %s failed: %s", name, exc)
+                failed.append(f"{name}: {exc}")
+    return files, failed
+
+
+def daily_files(rows: DataFrame, as_of: date, classes=ASSET_CLASSES) -> dict[str, Callable[[], DataFrame]]:
+    """The daily matrices of ``classes`` by file name, from rows tagged by class and country group."""
+    parts = {}
+    for (cls, group), name in daily_file_names(as_of).items():
+        if cls in classes:
+            part = rows.where(F.col("asset_class") == cls)
+            part = part if group is None else part.where(F.col("country_group") == group)
+            parts[name] = partial(daily_matrix, part.select(*DAILY_COLUMNS))
+    return parts
+
+
+def publish_daily(rows: DataFrame, as_of: date, out_dir: str, classes=ASSET_CLASSES) -> tuple[list[str], list[str]]:
+    """Write the daily files of ``classes``."""
+    return publish(daily_files(rows, as_of, classes), out_dir, ",")
+
+
+def publish_monthly(rows: DataFrame, as_of: date, out_dir: str, classes=ASSET_CLASSES) -> tuple[list[str], list[str]]:
+    """Write the monthly file of each class from rows tagged by class."""
+    parts = {
+        f"monthly_{cls}_{as_of.isoformat()}.csv": partial(
+            monthly_matrix, rows.where(F.col("asset_class") == cls).select(*MONTHLY_COLUMNS)
+        )
+        for cls in classes
+    }
+    return publish(parts, out_dir, ";")
+
+
+def published_report(rows: DataFrame, asset_class: str, as_of: date, out_dir: str, writer) -> DataFrame:
+    """Write the files of one report and return its rows; a file that fails raises."""
+    rows = rows.cache()
+    _, failed = writer(rows.withColumn("asset_class", F.lit(asset_class)), as_of, out_dir, (asset_class,))
+    if failed:
+        raise RuntimeError("; ".join(failed))
+    return rows
+
+
 def run_daily(tables: MarketTables, as_of: date, out_dir: str) -> RunResult:
     """The daily job: six matrix files and the rows behind them.
 
-    Reruns for the same date replace the files. A class that fails marks the
-    run as ERROR with the class name; the other classes are still written.
+    Reruns for the same date replace the files. A file that fails marks the
+    run as ERROR with its name; the others are still written.
     """
     rows = daily_rows(tables, as_of).cache()
-    result = RunResult(rows)
-
-    def publish(item):
-        (cls, group), name = item
-        part = rows.where(F.col("asset_class") == cls)
-        if group is not None:
-            part = part.where(F.col("country_group") == group)
-        matrix = daily_matrix(part.select(*DAILY_COLUMNS))
-        return publish_single_csv(matrix, f"{out_dir.rstrip('/')}/{name}", ",", LABEL_COLUMNS)
-
-    # the six small publish jobs are submitted together; Spark runs them side by side
-    items = list(daily_file_names(as_of).items())
-    failed = []
-    with ThreadPoolExecutor(max_workers=len(items)) as pool:
-        futures = [pool.submit(publish, item) for item in items]
-        for ((cls, _group), _name), future in zip(items, futures):
-            try:
-                path = future.result()
-                result.files.append(path)
-                log.info("CSV File created successfully... %s", path)
-            except Exception as exc:  # the run reports the class and goes on
-                log.error("ERROR: daily %s report failed: %s", cls, exc)
-                failed.append(f"{cls}: {exc}")
-    if failed:
-        result.status, result.detail = "ERROR", "; ".join(failed)
-    return result
+    files, failed = publish_daily(rows, as_of, out_dir)
+    return RunResult(rows, files, "ERROR" if failed else "SUCCESS", "; ".join(failed) or None)
 
 
 def run_monthly(tables: MarketTables, as_of: date, out_dir: str, classes=ASSET_CLASSES) -> RunResult:
@@ -161,18 +196,5 @@ def run_monthly(tables: MarketTables, as_of: date, out_dir: str, classes=ASSET_C
     """
     classes = check_classes(classes)
     rows = monthly_rows(tables, classes, as_of).cache()
-    result = RunResult(rows)
-    failed = []
-    for cls in classes:
-        try:
-            part = rows.where(F.col("asset_class") == cls).select(*MONTHLY_COLUMNS)
-            name = f"monthly_{cls}_{as_of.isoformat()}.csv"
-            path = publish_single_csv(monthly_matrix(part), f"{out_dir.rstrip('/')}/{name}", ";", LABEL_COLUMNS)
-            result.files.append(path)
-            log.info("CSV File created successfully... %s", path)
-        except Exception as exc:  # the run reports the class and goes on
-            log.error("ERROR: monthly %s report failed: %s", cls, exc)
-            failed.append(f"{cls}: {exc}")
-    if failed:
-        result.status, result.detail = "ERROR", "; ".join(failed)
-    return result
+    files, failed = publish_monthly(rows, as_of, out_dir, classes)
+    return RunResult(rows, files, "ERROR" if failed else "SUCCESS", "; ".join(failed) or None)

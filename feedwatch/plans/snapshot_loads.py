@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwatch.operators.tables import quote_ident
+from feedwatch.session import fresh_dir
 from feedwatch.sources.contracts import INSTRUMENT_MASTER_CONTRACT, contract_records, newest_contract_files
 
 
@@ -48,12 +49,9 @@ def load_newest_extracts(
     rows, rejected = contract_records(newest)
     names = INSTRUMENT_MASTER_CONTRACT.fieldNames()
     stamped = rows.select(F.lit(load_date).alias("date_loading"), "file_path", "record_no", *names)
-    stamped.write.insertInto(table)
-    chosen = newest.select("file_path")
-    appended = (
-        spark.table(table)
-        .where(F.col("date_loading") == F.lit(load_date))
-        .join(chosen, "file_path", "left_semi")
-        .select("date_loading", "file_path", "record_no", *names)
-    )
+    # What this run appends is written first, so that it can be told from earlier loads of the day.
+    path = fresh_dir(spark, "extract_load")
+    stamped.write.parquet(path)
+    appended = spark.read.schema(stamped.schema).parquet(path)
+    appended.write.insertInto(table)
     return ExtractLoad(appended, rejected)

@@ -47,6 +47,14 @@ NULL_TOKENS = ("", "NA", "n/a")
 # Candidate types, narrowest first; a column takes the first type that every
 # non-null value casts to, else stays a string.
 INFERRED_TYPES = ("bigint", "double", "boolean", "timestamp")
+# A value counts for a type only in its strict form, so codes like NO, 1D or 007 stay text.
+_WHOLE = r"[-+]?(0|[1-9]\d*)"
+STRICT_FORMS = {
+    "bigint": f"^{_WHOLE}$",
+    "double": rf"^([-+]?NaN|[-+]?Infinity|({_WHOLE}(\.\d*)?|[-+]?\.\d+)([eE][-+]?\d+)?)$",
+    "boolean": r"^(?i)(true|false)$",
+    "timestamp": r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}.*)?$",
+}
 
 
 def infer_types(df: DataFrame, null_tokens=NULL_TOKENS) -> DataFrame:
@@ -66,7 +74,7 @@ def infer_types(df: DataFrame, null_tokens=NULL_TOKENS) -> DataFrame:
         value = F.trim(F.col(c))
         checks.append(F.count(F.col(c)).alias(f"n{i}"))
         for t in INFERRED_TYPES:
-            bad = F.col(c).isNotNull() & value.try_cast(t).isNull()
+            bad = F.col(c).isNotNull() & (value.try_cast(t).isNull() | ~value.rlike(STRICT_FORMS[t]))
             checks.append(F.sum(bad.cast("long")).alias(f"{t}{i}"))
     if not df.columns:
         return cleaned

@@ -7,12 +7,12 @@ just those partitions) and appends the rest as one committed version. The
 merge is a set union, so the result depends neither on batch sizes nor on
 arrival order, and a late quote simply lands in its own month.
 
-Exactly once: the presence manifest records the last batch id it merged, so
-a batch replayed after a restart is not merged again (and merging it again
-would add nothing anyway). The coverage table is then recomputed, for the
-months the batch touched, from the presence table, and replaces those
-months; that step is a pure function of the presence table, so a stop
-between the two commits is repaired by the replay.
+A batch replayed after a restart adds nothing, because its keys are there
+already; so do the same quotes in a second stream. Each merge commits on the
+version it compared with and starts again if another writer came between.
+The coverage table is then recomputed, for the months the batch touched, from
+the presence table, and replaces those months; a stop between the two commits
+is repaired by the replay.
 
 Only the touched months are read per batch, never the whole table: a batch
 in load order mostly touches the current month plus the few months its late
@@ -38,28 +38,22 @@ def batch_keys(batch: DataFrame, instruments: DataFrame, rules, weekdays_only: b
     return presence(batch, instruments, rules, grain="day", weekdays_only=weekdays_only)
 
 
-def merge_keys(keys: DataFrame, path: str, batch_id: int | None) -> list[str]:
-    """Add the keys the presence table lacks; returns the months the keys touch.
-
-    A batch whose id is not above the table's last merged batch was merged
-    before and is skipped.
-    """
+def merge_keys(keys: DataFrame, path: str) -> list[str]:
+    """Add the keys the presence table lacks; returns the months the keys touch."""
     spark = keys.sparkSession
     keys = keys.persist()
     try:
         months = sorted(
             r.m for r in keys.select(F.date_format("quote_date", "yyyy-MM").alias("m")).distinct().collect()
         )
-        _, manifest = pt.current_version(spark, path)
-        done = manifest.get("last_batch")
-        if batch_id is not None and done is not None and batch_id <= done:
-            return months
+
+        def merge() -> None:
+            version, _ = pt.current_version(spark, path)
+            known = pt.read_presence(spark, path, version, months)
+            pt.append_rows(keys.join(known, list(pt.COLUMNS), "left_anti"), path, version=version)
+
         if months:
-            known = pt.read_presence(spark, path, months=months)
-            new = keys.join(known, list(pt.COLUMNS), "left_anti")
-            pt.append_rows(new, path, last_batch=batch_id)
-        elif batch_id is not None:
-            pt.append_rows(keys.limit(0), path, last_batch=batch_id)
+            pt.retried(merge)
         return months
     finally:
         keys.unpersist()
@@ -69,8 +63,13 @@ def refresh_coverage(spark, presence_path: str, coverage_path: str, months: list
     """Recount the coverage cells of ``months`` from the presence table."""
     if not months:
         return
-    counts = count_instruments(pt.read_presence(spark, presence_path, months=months), "day", by_class=True)
-    pt.replace_months(counts, coverage_path, months, columns=COVERAGE_COLUMNS)
+
+    def refresh() -> None:
+        version, _ = pt.current_version(spark, coverage_path)
+        counts = count_instruments(pt.read_presence(spark, presence_path, months=months), "day", by_class=True)
+        pt.replace_months(counts, coverage_path, months, columns=COVERAGE_COLUMNS, version=version)
+
+    pt.retried(refresh)
 
 
 def read_coverage(spark, coverage_path: str) -> DataFrame:
@@ -99,7 +98,7 @@ def start_presence_upsert(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        months = merge_keys(batch_keys(batch, instruments, rules, weekdays_only), presence_path, batch_id)
+        months = merge_keys(batch_keys(batch, instruments, rules, weekdays_only), presence_path)
         if coverage_path is not None:
             refresh_coverage(spark, presence_path, coverage_path, months)
 

@@ -5,13 +5,15 @@ The status is a streaming aggregation keyed by ``run_id``: the smallest
 Spark checkpoints with the stream. A minimum does not depend on the order
 lines arrive in or on lines arriving twice, and a line arriving late with a
 lower number replaces the detail. In update mode each batch emits only the
-runs it changed; they are written to the status table under the batch id
-(overwriting that batch's folder, so a replayed batch writes the same rows
-again), and a reader takes each run's row from its newest batch.
+runs it changed. They are written to a folder of the stream and batch, so a
+replayed batch writes the same rows again and no stream touches another's. A
+reader takes the smallest error over all of a run's rows.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,14 +30,6 @@ def status_updates(log_stream: DataFrame, marker: str = STATUS_MARKER) -> DataFr
     return log_stream.groupBy("run_id").agg(first.alias("first"))
 
 
-def _status(df: DataFrame) -> DataFrame:
-    return df.select(
-        "run_id",
-        F.when(F.col("first").isNotNull(), "ERROR").otherwise("SUCCESS").alias("status"),
-        F.col("first.detail").alias("detail"),
-    )
-
-
 def start_run_status(
     log_stream: DataFrame,
     status_path: str,
@@ -46,11 +40,13 @@ def start_run_status(
 ) -> StreamingQuery:
     """Start keeping the status table at ``status_path`` current."""
 
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+
     def on_batch(updated: DataFrame, batch_id: int) -> None:
         (
-            _status(updated)
+            updated.select("run_id", "first")
             .write.mode("overwrite")
-            .parquet(f"{status_path}/batch={batch_id}")
+            .parquet(f"{status_path}/stream={stream}/batch={batch_id}")
         )
 
     writer = (
@@ -67,9 +63,12 @@ def start_run_status(
 
 
 def read_run_status(spark: SparkSession, status_path: str) -> DataFrame:
-    """(run_id, status, detail): each run's row from the newest batch that changed it."""
+    """(run_id, status, detail) of every run, from all streams that write to ``status_path``."""
     if not path_exists(spark, status_path):
         return spark.createDataFrame([], STATUS_SCHEMA)
-    rows = spark.read.schema(f"{STATUS_SCHEMA}, batch long").parquet(status_path)
-    latest = rows.groupBy("run_id").agg(F.max_by(F.struct("status", "detail"), "batch").alias("s"))
-    return latest.select("run_id", "s.status", "s.detail")
+    rows = spark.read.parquet(status_path).groupBy("run_id").agg(F.min("first").alias("first"))
+    return rows.select(
+        "run_id",
+        F.when(F.col("first").isNotNull(), "ERROR").otherwise("SUCCESS").alias("status"),
+        F.col("first.detail").alias("detail"),
+    )

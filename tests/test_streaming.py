@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedwatch.operators.history import all_class_daily_presence
@@ -79,14 +80,35 @@ def test_replayed_batch_is_merged_once(spark, sf0001, tmp_dir):
     instruments = read_table(spark, sf0001, "instruments")
     path = os.path.join(tmp_dir, "presence")
     keys = ps.batch_keys(quotes, instruments, ps.MONTHLY_RULES, weekdays_only=False)
-    ps.merge_keys(keys, path, batch_id=0)
-    version, manifest = pt.current_version(spark, path)
-    ps.merge_keys(keys, path, batch_id=0)
+    ps.merge_keys(keys, path)
+    version, _ = pt.current_version(spark, path)
+    ps.merge_keys(keys, path)
     assert pt.current_version(spark, path)[0] == version
-    ps.merge_keys(keys, path, batch_id=1)
     got = pt.read_presence(spark, path)
     _same(got, all_class_daily_presence(quotes, instruments))
-    assert pt.current_version(spark, path)[1]["last_batch"] == 1
+
+
+def test_second_stream_with_new_checkpoint_adds_its_keys(spark, sf0001, tmp_dir):
+    quotes = read_table(spark, sf0001, "quotes")
+    instruments = read_table(spark, sf0001, "instruments")
+    path = os.path.join(tmp_dir, "presence")
+    for region in ("europe", "other"):
+        part = quotes.where((F.col("shard_region") == "europe") == (region == "europe"))
+        incoming = os.path.join(tmp_dir, region)
+        part.write.parquet(incoming)
+        stream = ps.quote_stream(spark.readStream, incoming, quotes.schema)
+        checkpoint = os.path.join(tmp_dir, f"checkpoint-{region}")
+        _drain(lambda: ps.start_presence_upsert(stream, instruments, path, checkpoint, available_now=True))
+    _same(pt.read_presence(spark, path), all_class_daily_presence(quotes, instruments))
+
+
+def test_commit_between_read_and_write_is_refused(spark, sf0001, tmp_dir):
+    quotes = read_table(spark, sf0001, "quotes").limit(500)
+    keys = ps.batch_keys(quotes, read_table(spark, sf0001, "instruments"), ps.MONTHLY_RULES, weekdays_only=False)
+    path = os.path.join(tmp_dir, "presence")
+    ps.merge_keys(keys, path)
+    with pytest.raises(pt.ConcurrentCommitError):
+        pt.append_rows(keys, path, version=0)
 
 
 def test_daily_coverage_from_presence(spark, sf0001, tmp_dir):
@@ -94,10 +116,10 @@ def test_daily_coverage_from_presence(spark, sf0001, tmp_dir):
     instruments = read_table(spark, sf0001, "instruments")
     store = os.path.join(tmp_dir, "store")
     keys = ps.batch_keys(quotes, instruments, ps.DAILY_RULES, weekdays_only=True)
-    months = ps.merge_keys(keys, f"{store}/presence", batch_id=0)
+    months = ps.merge_keys(keys, f"{store}/presence")
     ps.refresh_coverage(spark, f"{store}/presence", f"{store}/coverage", months)
-    # a stop between the two commits: the replay skips the merge but still recounts
-    months_again = ps.merge_keys(keys, f"{store}/presence", batch_id=0)
+    # a stop between the two commits: the replay adds no key but still recounts
+    months_again = ps.merge_keys(keys, f"{store}/presence")
     ps.refresh_coverage(spark, f"{store}/presence", f"{store}/coverage", months_again)
     got = ps.read_coverage(spark, f"{store}/coverage")
     want = keys.groupBy("asset_class", "exchange_id", "quote_date").agg(F.count(F.lit(1)).alias("n_instruments"))
