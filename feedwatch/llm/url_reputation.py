@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwatch.llm.tables import spare
+from feedwatch.llm.tables import spare, stored
 from feedwatch.llm.texts import WORD, word_count
 
 #: Suffixes of two labels under which domains are registered.
@@ -90,6 +90,7 @@ def host_reputation(outcomes: DataFrame, bound: float = 1.645) -> DataFrame:
     hosts = hosts.withColumn("suffix", F.when(last_two.isin(*TWO_LABEL_SUFFIXES), last_two).otherwise(F.substring_index("host", ".", -1)))
     labels = F.size(F.split("suffix", r"\."))
     hosts = hosts.withColumn("domain", F.array_join(F.slice(F.reverse(F.split("host", r"\.")), 1, labels + 1), "."))
+    hosts = stored(hosts, "hosts")  # read several times below; the pages are read once
     domains = hosts.groupBy("suffix", "domain").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     everything = suffixes.agg(F.sum("n"), F.sum("bad")).first()
