@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwatch.functions import text
-from feedwatch.operators import history, logs, quality, tables
+from feedwatch.operators import history, logs, quality, tables, trends
 from feedwatch.operators import quotes as quote_ops
 from feedwatch.operators.labels import label_counts, without_country_group
 from feedwatch.plans import backfill, presence_table, reports, snapshot_loads
@@ -165,6 +165,23 @@ def coverage_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.coverage_full_history(t.quotes, t.instruments, t.exchanges, t.countries)
 
 
+def exchange_coverage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exchanges ranked by how fast their monthly coverage shrinks."""
+    return trends.exchange_coverage_trend(coverage_full_history(spark, data_dir))
+
+
+def exchange_succession(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the instruments of vanished exchanges live on."""
+    t = _tables(spark, data_dir)
+    return trends.exchange_succession(t.quotes, t.instruments)
+
+
+def unpriced_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instruments without a price in the 16 days up to the report date."""
+    t = _tables(spark, data_dir)
+    return trends.unpriced_instruments(t.quotes, t.instruments, report_date(spark))
+
+
 def late_quote_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return history.late_quote_impact(t.quotes, t.instruments)
@@ -253,6 +270,11 @@ def run_log_mail_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.run_log_mail_summary(read_table(spark, data_dir, "run_logs"))
 
 
+def run_health_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs, failures and time taken per day."""
+    return logs.run_health_by_day(read_table(spark, data_dir, "run_logs"))
+
+
 def parse_run_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.parse_run_logs(read_table(spark, data_dir, "run_logs"))
 

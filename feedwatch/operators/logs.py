@@ -100,12 +100,43 @@ def run_log_mail_summary(
     )
 
 
+def _logged_at(line: F.Column) -> F.Column:
+    """Time of a log line, without a time zone; null if the line has another form."""
+    text = F.regexp_extract(line, LINE_PATTERN, 1)
+    return F.regexp_replace(text, r"^(\d{4})(\d{2})(\d{2}) ", "$1-$2-$3 ").try_cast("timestamp_ntz")
+
+
+def run_health_by_day(run_logs: DataFrame, marker: str = STATUS_MARKER) -> DataFrame:
+    """Runs, failures, seconds taken and the slowest run per day on which runs start.
+
+    A run lasts from its earliest line to its latest. Runs without any time
+    share the row with a null day. Equal times go to the smallest ``run_id``.
+    """
+    failed, _ = status_columns(F.col("line"), F.col("line_no"), marker)
+    at = _logged_at(F.col("line"))
+    runs = run_logs.groupBy("run_id").agg(F.min(at).alias("start"), F.max(at).alias("end"), F.max(failed).alias("failed"))
+    seconds = F.expr("CAST(CAST(end - start AS INTERVAL SECOND) AS BIGINT)")
+    runs = runs.select("run_id", "failed", F.to_date("start").alias("run_date"), seconds.alias("seconds"))
+    slowest = F.min(F.when(F.col("seconds").isNotNull(), F.struct(-F.col("seconds"), "run_id")))
+    return (
+        runs.groupBy("run_date")
+        .agg(
+            F.count(F.lit(1)).alias("n_runs"),
+            F.count_if("failed").alias("n_failed"),
+            F.sum("seconds").alias("total_seconds"),
+            F.max("seconds").alias("longest_seconds"),
+            slowest.alias("slowest"),
+        )
+        .select("run_date", "n_runs", "n_failed", "total_seconds", "longest_seconds", F.col("slowest.run_id").alias("longest_run_id"))
+    )
+
+
 def parse_run_logs(run_logs: DataFrame) -> DataFrame:
     """Split each distinct (run_id, line_no) line into time, logger, level and message."""
     line = F.col("line")
     parts = [F.regexp_extract(line, LINE_PATTERN, i) for i in range(1, 5)]
     matched = F.coalesce(line.rlike(LINE_PATTERN), F.lit(False))
-    logged_at = F.regexp_replace(parts[0], r"^(\d{4})(\d{2})(\d{2}) ", "$1-$2-$3 ").try_cast("timestamp_ntz")
+    logged_at = _logged_at(line)
     ok = matched & logged_at.isNotNull()
     return (
         run_logs.select("run_id", "line_no", "line")
