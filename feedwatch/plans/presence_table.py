@@ -139,12 +139,13 @@ def read_versioned(
         manifest = {"partitions": {}}
     else:
         manifest = json.loads(read_text(spark, f"{path}/_versions/{version:010d}.json"))
-    folders = [
-        f"{path}/data/{part}/{WRITE_COLUMN}={w}"
-        for part, writes in sorted(manifest["partitions"].items())
-        if months is None or _month_of(part) in months
-        for w in writes
-    ]
+    live = {p: w for p, w in manifest["partitions"].items() if months is None or _month_of(p) in months}
+    return _read_writes(spark, path, live, schema)
+
+
+def _read_writes(spark: SparkSession, path: str, partitions: dict[str, list[str]], schema: str) -> DataFrame:
+    """Rows of the given writes of each table partition."""
+    folders = [f"{path}/data/{part}/{WRITE_COLUMN}={w}" for part, writes in sorted(partitions.items()) for w in writes]
     empty = spark.createDataFrame([], schema)
     if not folders:
         return empty
@@ -228,6 +229,31 @@ def retried(change, tries: int = 5):
                 raise
 
 
+def compact(spark: SparkSession, path: str) -> int:
+    """Rewrite every class and month that holds several writes as one; returns the version.
+
+    The rows stay the same. Writes that others commit meanwhile are kept beside
+    the new one, and a month that another writer replaced meanwhile stays as
+    that writer left it.
+    """
+    version, manifest = current_version(spark, path)
+    split = {part: writes for part, writes in manifest["partitions"].items() if len(writes) > 1}
+    if not split:
+        return version
+    write_id = uuid.uuid4().hex
+    _write_rows(_read_writes(spark, path, split, SCHEMA), path, write_id)
+
+    def swap() -> int:
+        newest, manifest = current_version(spark, path)
+        live = manifest["partitions"]
+        for part, old in split.items():
+            if set(old) <= set(live.get(part, ())):
+                live[part] = [write_id, *(w for w in live[part] if w not in old)]
+        return _commit(spark, path, newest + 1, {"partitions": live})
+
+    return retried(swap)
+
+
 def refresh_window(
     quotes: DataFrame,
     instruments: DataFrame,

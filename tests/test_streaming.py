@@ -111,6 +111,30 @@ def test_commit_between_read_and_write_is_refused(spark, sf0001, tmp_dir):
         pt.append_rows(keys, path, version=0)
 
 
+def test_compaction_keeps_all_rows_and_later_commits(spark, sf0001, tmp_dir, monkeypatch):
+    instruments = read_table(spark, sf0001, "instruments")
+    keys = ps.batch_keys(read_table(spark, sf0001, "quotes"), instruments, ps.MONTHLY_RULES, weekdays_only=False)
+    path = os.path.join(tmp_dir, "presence")
+    part = F.pmod("instrument_id", F.lit(3))
+    ps.merge_keys(keys.where(part == 0), path)
+    ps.merge_keys(keys.where(part == 1), path)
+    write = pt._write_rows
+
+    def interrupted(rows, *args):
+        monkeypatch.setattr(pt, "_write_rows", write)
+        done = write(rows, *args)
+        ps.merge_keys(keys.where(part == 2), path)  # another writer commits before the compaction does
+        return done
+
+    monkeypatch.setattr(pt, "_write_rows", interrupted)
+    pt.compact(spark, path)
+    _same(pt.read_presence(spark, path), keys)
+    version = pt.compact(spark, path)
+    assert all(len(writes) == 1 for writes in pt.current_version(spark, path)[1]["partitions"].values())
+    _same(pt.read_presence(spark, path), keys)
+    assert pt.compact(spark, path) == version
+
+
 def test_daily_coverage_from_presence(spark, sf0001, tmp_dir):
     quotes = read_table(spark, sf0001, "quotes")
     instruments = read_table(spark, sf0001, "instruments")
