@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from feedwatch.llm import block_dedup, chat_format, class_lm, decontaminate, jaccard_join, language_id, mixing, quality, sharding, url_reputation
@@ -154,6 +155,34 @@ def test_class_model_sums_to_a_probability_and_beats_word_counts(spark):
     assert (found[100].n_tokens, found[101].n_known) == (1, 2) and found[101].score < 0
 
 
+@pytest.mark.parametrize("frequent", [1 << 18, 64])
+def test_words_beyond_the_core_have_classes_and_scores_equal_brute_force(spark, monkeypatch, frequent):
+    monkeypatch.setattr(class_lm, "FREQUENT", frequent)
+    rng = random.Random(7)
+    common, tail = ([[f"{side}{kind}{k}" for k in range(n)] for side in "ab"] for kind, n in (("c", 20), ("t", 1500)))
+    text = lambda: " ".join(rng.choice((common, tail)[rng.random() < 0.5][k % 2]) for k in range(100))
+    frame = spark.createDataFrame([(i, text()) for i in range(600)] + [(600, "new new at1 bt1 newer"), (601, None)], "doc_id long, text string")
+    model, words = class_lm.learn(frame.filter("doc_id < 500"))
+    found = class_lm.scored(frame, model, words).toPandas().set_index("doc_id").sort_index()
+    held_out = found.loc[500:599]
+    assert (held_out.score - held_out.base_score).sum() > 0.2 * held_out.n_tokens.sum()  # at most log10(2) can be gained by knowing the side
+
+    known, rest = model.vocabulary, model.vocabulary.aside - 1
+    about = {int(w): (int(t), int(c)) for w, t, c in zip(known.words.view(np.int64), known.times, known.own)}
+    about |= {r.word: (r.times, r.own) for r in words.collect()}
+    assert len(about) == model.distinct and sum(c < rest for _, c in about.values()) > 2900
+    for row in frame.filter("doc_id >= 595").collect():
+        tokens = class_lm._tokens(pa.array([row.text], "string"))[0].view(np.int64).tolist()
+        seen = [about.get(w, (0, rest)) for w in tokens]
+        steps = [model.log_transition[a, b] + np.log10(t + (b == rest)) - model.log_size[b] for (_, a), (t, b) in zip([seen[-1], *seen], seen)]
+        assert np.isclose(found.score[row.doc_id], sum(steps)) and found.n_known[row.doc_id] == sum(t > 0 for t, _ in seen)
+    sizes = 10**model.log_size[: rest + 1]
+    mass = np.bincount([c for _, c in about.values()], [t + (c == rest) for t, c in about.values()], rest + 1)
+    mass[rest] += 1  # an unseen word
+    assert np.allclose(sizes, np.maximum(mass, 1)) and np.allclose((10**model.log_transition[:-1, :-1]).sum(1), 1)
+    assert np.isclose(sum(found.n_tokens[:500]), model.tokens)
+
+
 def test_pairs_of_features_are_summed_in_linear_time():
     rng = np.random.default_rng(0)
     model = quality.Machine(0.1, rng.normal(size=9), rng.normal(size=(9, quality.FACTORS)))
