@@ -5,7 +5,8 @@ the share of bad pages among the labelled ones, shrunk by beta-binomial priors.
 A host's prior comes from its registered domain, the domain's from its suffix
 and the suffix's from all pages. How strongly a level pulls is estimated from how
 much its members differ. A host is blocked only if even the lower bound of its
-share is high, so a few bad pages on an unknown host block nothing.
+share is far above the share of all pages, so a few bad pages on an unknown host
+block nothing.
 """
 
 from __future__ import annotations
@@ -21,6 +22,12 @@ from feedwatch.llm.texts import WORD, word_count
 
 #: Suffixes of two labels under which domains are registered.
 TWO_LABEL_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar", "com.au", "com.br", "com.cn", "com.mx", "com.tr", "gov.uk", "org.uk")
+#: Words that sites of spam, gambling, adult content, drugs and advertising have in their addresses and texts.
+SPAM_TERMS = (
+    "ad", "ads", "adult", "bet", "bets", "betting", "bingo", "blackjack", "camgirls", "casino", "casinos", "cialis", "clickbait", "escort", "escorts",
+    "gambling", "hentai", "jackpot", "jackpots", "malware", "payday", "phishing", "pills", "poker", "popunder", "porn", "porno", "replica", "replicas",
+    "roulette", "sex", "slots", "spam", "sportsbook", "viagra", "warez", "xxx",
+)
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -49,16 +56,19 @@ def _rule(rules: Sequence[Rule]) -> tuple[Column, Column]:
 
 
 def page_outcomes(pages: DataFrame) -> DataFrame:
-    """Label pages by their text: add ``bad``, null for pages without words.
+    """Label pages by ``url`` and ``html``: add ``bad``, null if neither tells anything.
 
-    A page is bad if more than a fifth of its words have no letter, or as many
-    end in a run of symbols; usual signs of tables, menus and spam.
+    A page is bad if its url has one of ``SPAM_TERMS`` as a whole word, or more
+    than one in 50 words of its text are such terms. It is also bad if more than
+    a fifth of its words have no letter or end in a run of symbols; usual signs
+    of tables and menus.
     """
+    term = rf"(?i)(?<![\p{{L}}\p{{N}}])(?:{'|'.join(SPAM_TERMS)})(?![\p{{L}}\p{{N}}])"
     text = F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1>|<[^>]*>", " ")
     visible, words = spare(pages, "visible"), spare(pages, "words")
     counted = pages.withColumn(visible, text).withColumn(words, word_count(F.col(visible)))
     odd = F.regexp_count(visible, F.lit(r"(?<![^\x20\x09-\x0D])([^\p{L}\x20\x09-\x0D]+|" + WORD + r"[^\p{L}\p{N}\x20\x09-\x0D]{2})(?![^\x20\x09-\x0D])"))
-    return counted.withColumn("bad", F.when(F.col(words) > 0, odd > F.col(words) / 5)).drop(visible, words)
+    return counted.withColumn("bad", F.when(F.col("url").rlike(term), True).when(F.col(words) > 0, (odd > F.col(words) / 5) | (F.regexp_count(visible, F.lit(term)) > F.col(words) / 50))).drop(visible, words)
 
 
 def _strength(units: DataFrame) -> float:
@@ -81,8 +91,8 @@ def host_reputation(outcomes: DataFrame, bound: float = 1.645) -> DataFrame:
     """Shrunk share of bad pages per host.
 
     ``outcomes`` has ``host`` and ``bad`` (null: not labelled). Returns ``host``,
-    ``share`` and ``at_least``, the lower bound of the share at ``bound``
-    standard deviations, for every host.
+    ``share``, ``at_least``, the lower bound of the share at ``bound`` standard
+    deviations, and ``overall``, the share of all pages, for every host.
     """
     label = F.col("bad").isNotNull().cast("long")
     hosts = outcomes.groupBy("host").agg(F.sum(label).alias("n"), F.sum(F.coalesce(F.col("bad").cast("long"), F.lit(0))).alias("bad"))
@@ -108,26 +118,28 @@ def host_reputation(outcomes: DataFrame, bound: float = 1.645) -> DataFrame:
     hosts = hosts.join(domains, ["suffix", "domain"]).withColumn("of_domain", of_others("domain", "host", F.col("of_suffix"), weights[1]))
     hosts = hosts.withColumn("n", F.col("host_n")).withColumn("share", (F.col("host_bad") + F.col("of_domain") * weights[2]) / (F.col("n") + weights[2]))
     spread = F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("n") + weights[2] + 1))
-    return hosts.select("host", "share", F.greatest(F.lit(0.0), F.col("share") - bound * spread).alias("at_least"))
+    return hosts.select("host", "share", F.greatest(F.lit(0.0), F.col("share") - bound * spread).alias("at_least"), prior.alias("overall"))
 
 
-def judged(pages: DataFrame, rules: Sequence[Rule], most: float = 0.5) -> DataFrame:
+def judged(pages: DataFrame, rules: Sequence[Rule], odds: float = 4.0) -> DataFrame:
     """Allow or block every page.
 
     ``pages`` has ``url`` and ``bad``, the labelled outcome or null. Adds
     ``host``, ``path``, ``rule`` (the site of the longest rule that fits, or
-    null) and ``verdict``. Without a rule, a page is blocked if its host's share
-    of bad pages is above ``most`` even at its lower bound. Pages without a host
-    count as one host.
+    null) and ``verdict``. Without a rule, a page is blocked if the odds that a
+    page of its host is bad are above ``odds`` times those of all pages, even at
+    the lower bound. Pages without a host count as one host.
     """
     pages = with_host(pages)
-    known, bound = spare(pages, "known"), spare(pages, "at_least")
-    reputation = host_reputation(pages).select(F.col("host").alias(known), F.col("at_least").alias(bound))
+    known, blocked = spare(pages, "known"), spare(pages, "blocked")
+    share, overall = F.col("at_least"), F.col("overall")
+    high = share * (1 - overall) > odds * overall * (1 - share)
+    reputation = host_reputation(pages).select(F.col("host").alias(known), high.alias(blocked))
     site, verdict = _rule(rules)
-    own = F.when(F.col(bound) > most, "block").otherwise("allow")
+    own = F.when(F.col(blocked), "block").otherwise("allow")
     return (
         pages.join(reputation, F.col("host") == F.col(known), "left")
         .withColumn("rule", site)
         .withColumn("verdict", F.coalesce(verdict, own))
-        .drop(known, bound)
+        .drop(known, blocked)
     )

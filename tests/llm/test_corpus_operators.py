@@ -127,6 +127,16 @@ def test_rules_and_reputation_of_hosts(spark):
     assert verdict["http://new.test/"][3] == "allow" and verdict[None] == ("", "", None, "allow") and len(found) == len(pages)
 
 
+def test_sites_of_spam_are_blocked_among_pages_that_are_often_odd(spark):
+    text = lambda odd: "<p>" + ("12 34 56 78 " if odd else "") + "some plain words of a page</p>"
+    hosts = ["www.lucky-casino.test", *(f"site{k}.test" for k in range(20))]
+    pages = [(f"http://{host}/{i}", text(i % 6 == 0)) for host in hosts for i in range(30)]
+    pages += [(f"http://texts.test/{i}", "<p>best viagra pills and more</p>") for i in range(30)] + [("http://alphabets.test/", text(False)), (None, None)]
+    found = url_reputation.judged(url_reputation.page_outcomes(spark.createDataFrame(pages, "url string, html string")), []).collect()
+    assert {r.host for r in found if r.verdict == "block"} == {"www.lucky-casino.test", "texts.test"}
+    assert {r.bad for r in found if r.host in ("alphabets.test", "")} == {False, None} and len(found) == len(pages)
+
+
 def test_languages_and_texts_without_letters(spark):
     rng = random.Random(5)
     text = lambda parts: " ".join("".join(rng.choices(parts, k=3)) for _ in range(60))
