@@ -4,9 +4,13 @@
 What a stage returns is written to the shared work folder and read again by the
 next one, so a lost executor never costs more than the stage at work.
 
-Stages that decide about single rows number the rows of their input. The input
-is a stored table, so the numbers are the same whenever it is read, and rows
+Stages that decide about single rows number the rows of their input and store
+the numbers with them, so that every later read sees the same ones, and rows
 that repeat a ``doc_id`` or lack one are told apart.
+
+Null and empty texts count as texts without words. They have no language, so the
+first stage drops them. An empty table gives an empty table in every stage, and
+columns that the documents have besides their usual ones are carried along.
 """
 
 from __future__ import annotations
@@ -20,7 +24,12 @@ from feedwatch.sources.tables import read_table
 
 #: Below this score no language stands out.
 LEAST_LANGUAGE_SCORE = 0.3
-ROW = F.monotonically_increasing_id()
+
+
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The stored rows with a number each, and the name of that column."""
+    row = spare(docs, "row")
+    return stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered"), row
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,26 +41,27 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, the first, of each group of near duplicates."""
-    row = spare(docs, "row")
-    groups = jaccard_join.similar_documents(docs.select(ROW.alias("doc_id"), "text"))
+    rows, row = _numbered(docs)
+    groups = jaccard_join.similar_documents(rows.select(F.col(row).alias("doc_id"), "text"))
     others = stored(groups.filter("doc_id <> component_id").select(F.col("doc_id").alias(row)), "copies")
-    return docs.withColumn(row, ROW).join(others, row, "left_anti").select(*docs.columns)
+    return rows.join(others, row, "left_anti").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    row = spare(docs, "row")
-    found = decontaminate.leaks(docs.select(ROW.alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    rows, row = _numbered(docs)
+    found = decontaminate.leaks(rows.select(F.col(row).alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
     found = found.select(F.col("doc_id").alias(row)).distinct()
-    return docs.withColumn(row, ROW).join(found, row, "left_anti").select(*docs.columns)
+    return rows.join(found, row, "left_anti").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights."""
-    row, copies = spare(docs, "row"), spare(docs, "copies")
-    mix = mixing.mixed(docs.select(ROW.alias("doc_id"), "text", "source"))
+    rows, row = _numbered(docs)
+    copies = spare(docs, "copies")
+    mix = mixing.mixed(rows.select(F.col(row).alias("doc_id"), "text", "source"))
     mix = mix.filter("copies > 0").select(F.col("doc_id").alias(row), F.sequence(F.lit(1), "copies").alias(copies))
-    taken = docs.withColumn(row, ROW).join(mix, row)
+    taken = rows.join(mix, row)
     return taken.withColumn(copies, F.explode(copies)).select(*docs.columns)
 
 
