@@ -5,10 +5,14 @@ Each takes a session and the folder with the tables and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwatch.llm import block_dedup, class_lm, decontaminate, jaccard_join, language_id, mixing, quality, sharding, url_reputation
+from feedwatch.llm import block_dedup, class_lm, decontaminate, jaccard_join, language_id, lexical_search, mixing, quality, sharding
+from feedwatch.llm import token_alignment, url_reputation, vector_search
+from feedwatch.llm.tables import stored
 from feedwatch.llm.url_reputation import Rule
 from feedwatch.sources.tables import read_table
 
@@ -91,3 +95,27 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select(
         "doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def token_agreement(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How well the tokens of a byte-level and a piece tokenizer line up in every document.
+
+    ``tokenizer_dir`` holds both vocabularies; without it the folder is that of ``TOKENIZER_DIR``.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    tokenizers = token_alignment.Tokenizers.load(f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    rows = token_alignment.aligned(read_table(spark, data_dir, "documents"), tokenizers)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    rows = stored(rows.select("doc_id", "n_a", "n_b", "n_groups", digest, "links"), "aligned")
+    return token_alignment.with_agreement(rows).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match the words of each benchmark item best."""
+    return lexical_search.best_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=50)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 vectors most like each hundredth one."""
+    vectors = vector_search.whole_numbers(read_table(spark, data_dir, "embeddings"))
+    return vector_search.nearest(vectors, vectors.filter(F.col("vec_id") % 100 == 0), k=10)
