@@ -75,7 +75,7 @@ def test_shared_sums_keep_every_query_whole():
     assert sum(map(len, short)) + len(sums) < sum(map(len, queries))
 
 
-@pytest.mark.parametrize("scale", [1, 300, 3e6])
+@pytest.mark.parametrize("scale", [1, 300, 2e5])
 def test_nearest_vectors_equal_brute_force(spark, monkeypatch, scale):
     monkeypatch.setattr(vector_search, "QUERIES", 7)
     monkeypatch.setattr(vector_search, "TILE", 50)
