@@ -6,7 +6,7 @@ followed by doubling until they stand still at tokens where both kinds end
 together; tokens with the same end of their path form a group.
 
 Both tokenizers treat a text piece by piece, cut before a space that follows a
-visible character, so each different piece of a batch is encoded once.
+visible character, so a task encodes a piece that it has seen lately only once.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain, count
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,8 @@ from feedwatch.llm.texts import in_parts
 
 #: No token of either tokenizer reaches across such a space.
 CUT = re.compile(r"(?s)(?<=[^\s᠎]) (?=.)")
+#: Bytes of text aligned at a time, pieces encoded at a time, and aligned pieces that a task keeps.
+PART, PIECES, KEPT = 1 << 20, 1 << 13, 1 << 17
 #: The upper half of a link is the id of the first tokenizer, the lower half that of the second.
 HALF = 32
 #: Bytes that byte-level vocabularies write as the character of the same number; the others follow from 256 on.
@@ -81,6 +83,17 @@ class Tokenizers:
         names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
         return model, [bytes([int(n[3:5], 16)]) if model.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
 
+    @cached_property
+    def sizes(self) -> tuple[np.ndarray, np.ndarray]:
+        """Bytes of every token."""
+        return np.array([len(b) for b in self._first[1]]), np.array([len(b) for b in self._second[1]])
+
+    @cached_property
+    def notation(self) -> list[str]:
+        """Every token as it stands in ``groups``: followed by ``,`` or ``|``; then those of the other kind, followed by ``,``, ``;`` or a line end."""
+        a, b = map(len, self.sizes)
+        return [f"{i}{end}" for n, ends in ((a, ",|"), (b, ",;\n")) for end in ends for i in range(n)]
+
     def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """The ids of each text with a space before it; none where the tokens' bytes aren't those of the text."""
         (first, bytes_a), (second, bytes_b) = self._first, self._second
@@ -92,46 +105,59 @@ class Tokenizers:
                 ids_a[i] = ids_b[i] = []
         return ids_a, ids_b
 
-    def sizes(self) -> tuple[np.ndarray, np.ndarray]:
-        """Bytes of every token."""
-        return np.array([len(b) for b in self._first[1]]), np.array([len(b) for b in self._second[1]])
-
 
-@dataclass(frozen=True)
 class Pieces:
-    """Different pieces of text with their tokens: per piece its groups as text, counts, and where its links start."""
+    """The pieces of text seen so far: their groups as text, their tokens of each kind and links, and where their links start."""
 
-    groups: list[str]
-    counts: np.ndarray  # tokens of each kind and links
-    start: np.ndarray
-    links: np.ndarray
+    def __init__(self, tokenizers: Tokenizers):
+        self.tokenizers = tokenizers
+        self.number: dict[str, int] = defaultdict(count().__next__)
+        self.groups: list[str] = []
+        self.counts, self.start, self.links = np.empty((3, 0), np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
 
-    @classmethod
-    def aligned(cls, pieces: list[str], tokenizers: Tokenizers) -> "Pieces":
-        ids_a, ids_b = tokenizers.encode(pieces)
+    def numbers(self, text: str | None) -> list[int]:
+        return list(map(self.number.__getitem__, CUT.split(text))) if text else []
+
+    def align(self) -> None:
+        """Align all pieces that got a number since the last call."""
+        new = iter(list(islice(self.number, len(self.groups), None)))
+        while some := list(islice(new, PIECES)):
+            self._align(*self.tokenizers.encode(some))
+
+    def _align(self, ids_a: list[list[int]], ids_b: list[list[int]]) -> None:
         a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (ids_a, ids_b))
-        size_a, size_b = tokenizers.sizes()
+        n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (ids_a, ids_b))
+        size_a, size_b = self.tokenizers.sizes
         last = last_tokens(np.cumsum(size_a[a]), np.cumsum(size_b[b])) - len(a)
         ends = np.flatnonzero(last[len(a) :] == np.arange(len(b)))
         cut_a, cut_b = np.searchsorted(last[: len(a)], ends, "right"), ends + 1
-        names_a, names_b = list(map(str, a.tolist())), list(map(str, b.tolist()))
-        groups, at_a, at_b = [], 0, 0
-        for to_a, to_b in zip(cut_a.tolist(), cut_b.tolist()):
-            groups.append(f"{','.join(names_a[at_a:to_a])}|{','.join(names_b[at_b:to_b])}")
-            at_a, at_b = to_a, to_b
-        n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (ids_a, ids_b))
+        links = a[cut_a - 1] << HALF | b[ends]
+
+        # A group's tokens of the first kind stand before those of the second.
+        codes = np.empty(len(a) + len(b), np.int64)
+        closes_a, closes_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        closes_a[cut_a - 1] = closes_b[ends] = 1
+        closes_b[np.cumsum(n_b)[n_b > 0] - 1] = 2
+        codes[np.arange(len(a)) + np.repeat(cut_b - np.diff(cut_b, prepend=0), np.diff(cut_a, prepend=0))] = a + closes_a * len(size_a)
+        codes[np.arange(len(b)) + np.repeat(cut_a, np.diff(cut_b, prepend=0))] = b + closes_b * len(size_b) + 2 * len(size_a)
+        lines = iter("".join(map(self.tokenizers.notation.__getitem__, codes.tolist())).split("\n"))
+        self.groups += [next(lines) if n else "" for n in n_b.tolist()]
+
         stop = np.searchsorted(cut_b, np.cumsum(n_b), "right")
         start = np.concatenate(([0], stop[:-1])).astype(np.int64)
-        joined = [";".join(groups[i:j]) for i, j in zip(start.tolist(), stop.tolist())]
-        return cls(joined, np.stack((n_a, n_b, stop - start)), start, a[cut_a - 1] << HALF | b[ends])
+        self.counts = np.concatenate((self.counts, np.stack((n_a, n_b, stop - start))), axis=1)
+        self.start = np.concatenate((self.start, start + len(self.links)))
+        self.links = np.concatenate((self.links, links))
 
 
 def _align(tokenizers):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_parts(batches):
-            number: dict[str, int] = defaultdict(count().__next__)
-            used = [list(map(number.__getitem__, CUT.split(t))) if t else [] for t in batch.column("text").to_pylist()]
-            pieces = Pieces.aligned(list(number), tokenizers.value)
+        pieces = Pieces(tokenizers.value)
+        for batch in in_parts(batches, most=PART):
+            if len(pieces.groups) > KEPT:
+                pieces = Pieces(tokenizers.value)
+            used = list(map(pieces.numbers, batch.column("text").to_pylist()))
+            pieces.align()
             usable = pieces.counts[0] > 0
             used = [u if usable[u].all() else [] for u in used]
             groups = [";".join(map(pieces.groups.__getitem__, u)) for u in used]
