@@ -67,10 +67,10 @@ def fingerprint(paths: set[str]) -> str:
     return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()
 
 
-def layouts() -> tuple[set[str], dict[str, Layout]]:
-    """All field paths that a layout uses, and the layouts by fingerprint."""
-    paths = {layout: field_paths(T.StructType.fromDDL(layout.fields)) for layout in (*LAYOUTS, TURN_ROWS)}
-    return set().union(*paths.values()), {fingerprint(p): layout for layout, p in paths.items()}
+def layouts(*more: Layout) -> tuple[list[set[str]], dict[str, Layout]]:
+    """The field paths that each layout needs, those with most first, and the layouts by fingerprint."""
+    paths = {layout: field_paths(T.StructType.fromDDL(layout.fields)) for layout in (*LAYOUTS, *more)}
+    return sorted(paths.values(), key=len, reverse=True), {fingerprint(p): layout for layout, p in paths.items()}
 
 
 def _turn_rows(df: DataFrame, turns: Column) -> DataFrame:
@@ -81,10 +81,12 @@ def _turn_rows(df: DataFrame, turns: Column) -> DataFrame:
 def canonical_turns(chats: DataFrame) -> DataFrame:
     """Rows ``conv_id``, ``turn``, ``role``, ``text`` of a table in any known layout.
 
-    Columns that no layout uses are ignored. A table that matches none is an error.
+    The layout is the one that needs most of the table's fields; all others are
+    ignored, whatever their names. A table that fits none is an error. An empty
+    table gives no rows.
     """
-    known, by_fingerprint = layouts()
-    layout = by_fingerprint.get(fingerprint(field_paths(chats.schema) & known))
+    needed, by_fingerprint = layouts(TURN_ROWS)
+    layout = next((by_fingerprint[fingerprint(paths)] for paths in needed if paths <= field_paths(chats.schema)), None)
     if layout is None:
         raise ValueError(f"no chat layout has the fields {sorted(field_paths(chats.schema))}")
     if layout is TURN_ROWS:
@@ -98,9 +100,9 @@ def canonical_turns_of_json(records: DataFrame, column: str = "record") -> DataF
     A record that matches no layout, null and malformed ones included, yields
     one row with null ``turn``, ``role`` and ``text``.
     """
-    known, by_fingerprint = layouts()
+    needed, by_fingerprint = layouts()
     record = F.col(column)
-    lists = sorted({p.split("[]")[0] for p in known if "[]" in p})
+    lists = sorted({p.split("[]")[0] for paths in needed for p in paths if "[]" in p})
 
     def keys_in(name: str) -> Column:
         keys = F.json_object_keys(F.get_json_object(record, f"$.{name}[0]"))
@@ -109,7 +111,8 @@ def canonical_turns_of_json(records: DataFrame, column: str = "record") -> DataF
     nested = map(keys_in, lists)
     empty = F.array().cast("array<string>")
     paths = F.array_distinct(F.concat(*(F.coalesce(p, empty) for p in (F.json_object_keys(record), *nested))))
-    paths = F.array_sort(F.array_intersect(paths, F.array(*map(F.lit, sorted(known)))))
+    options = [F.array(*map(F.lit, sorted(p))) for p in needed]
+    paths = F.coalesce(*(F.when(F.size(F.array_except(option, paths)) == 0, option) for option in options))
     fields = {f.name: f for layout in LAYOUTS for f in T.StructType.fromDDL(layout.fields)}
     parsed = records.select(
         "conv_id",
@@ -118,8 +121,7 @@ def canonical_turns_of_json(records: DataFrame, column: str = "record") -> DataF
     ).select("conv_id", "fingerprint", "fields.*")
     turns = F.lit(None).cast(TURNS)
     for found, layout in by_fingerprint.items():
-        if layout is not TURN_ROWS:
-            turns = F.when(F.col("fingerprint") == found, F.expr(layout.turns).cast(TURNS)).otherwise(turns)
+        turns = F.when(F.col("fingerprint") == found, F.expr(layout.turns).cast(TURNS)).otherwise(turns)
     rows = parsed.select("conv_id", F.posexplode_outer(turns).alias("turn", "t"))
     return rows.select("conv_id", F.col("turn").cast("long"), "t.role", "t.text")
 

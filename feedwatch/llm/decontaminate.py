@@ -3,7 +3,8 @@
 An item may differ from a passage by a number of edits that grows with its
 length. It is cut into one piece more than that, so every such passage holds at
 least one piece unchanged. Documents are searched for all pieces at once; around
-each hit, Myers' bit-parallel algorithm finds the edit distance.
+each hit, Myers' bit-parallel algorithm finds the edit distance. Short items are
+searched whole and unchanged, and only between word boundaries.
 """
 
 from __future__ import annotations
@@ -20,8 +21,10 @@ from feedwatch.llm.tables import stored
 
 #: One edit is allowed for so many characters of an item.
 CHARS_PER_EDIT = 12
-#: Items shorter than this are too common to tell a leak.
+#: Items shorter than this must occur unchanged.
 LEAST_CHARS = 32
+#: The place of a piece that is a whole short item.
+WHOLE = -1
 #: Characters of the items that tasks hold at a time. More items take more passes over the documents.
 BLOCK_CHARS = 1 << 21
 
@@ -32,7 +35,9 @@ def plain(text: str | None) -> str:
 
 
 def pieces(item: str) -> list[tuple[int, str]]:
-    """Start and text of the pieces of an item, one more than its edits."""
+    """Start and text of the pieces of an item, one more than its edits; a short one stays whole."""
+    if len(item) < LEAST_CHARS:
+        return [(WHOLE, item)]
     count = len(item) // CHARS_PER_EDIT + 1
     cuts = [k * len(item) // count for k in range(count + 1)]
     return [(a, item[a:b]) for a, b in zip(cuts, cuts[1:])]
@@ -57,6 +62,11 @@ def least_distance(item: str, text: str) -> int:
     return best
 
 
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether no word goes on across either end of a part of ``text``."""
+    return not (start and text[start - 1 : start + 1].isalnum()) and not (end < len(text) and text[end - 1 : end + 1].isalnum())
+
+
 def _grams(text: str) -> list[str]:
     return [text[i : i + 4] for i in range(len(text) - 3)]
 
@@ -78,6 +88,10 @@ def _search(items: list[tuple[int, str]]):
                 text, best, seen = plain(text), {}, {}
                 for end, (length, found) in finder.iter(text):
                     for number, start in found:
+                        if start == WHOLE:
+                            if stands_alone(text, end + 1 - length, end + 1):
+                                best[number] = 0
+                            continue
                         item = items[number][1]
                         edits = len(item) // CHARS_PER_EDIT
                         at = end + 1 - length - start
@@ -105,24 +119,28 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     block, size = [], 0
     for row in benchmark.select("item_id", "text").distinct().toLocalIterator():
         item = plain(row["text"])
-        if len(item) < LEAST_CHARS:
+        if not item:
             continue
         block.append((row["item_id"], item))
         size += len(item)
         if size >= BLOCK_CHARS:
             yield block
             block, size = [], 0
-    yield block
+    if block:
+        yield block
 
 
 def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items that documents contain: ``doc_id``, ``item_id`` and ``distance``, the edits of the closest passage.
 
-    Case and white space do not count as edits. Null texts and items of less
-    than ``LEAST_CHARS`` characters match nothing. Repeated rows of either
-    table count once.
+    Case and white space do not count as edits. Items of less than ``LEAST_CHARS``
+    characters are found without edits only, as whole words. Null and empty texts
+    match nothing, and without items or documents there are no rows. Repeated rows
+    of either table count once. Each text is held in memory whole.
     """
     documents = documents.select("doc_id", "text")
     schema = "doc_id long, item_id long, distance long"
     found = [stored(documents.mapInArrow(_search(block), schema), "leaks") for block in _blocks(benchmark)]
+    if not found:
+        return documents.sparkSession.createDataFrame([], schema)
     return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(F.min("distance").alias("distance"))

@@ -27,6 +27,8 @@ KEPT = 1 << 13
 BITS, PROBES = 1 << 18, 2
 #: Texts to learn from per language, about.
 SAMPLE = 4000
+#: Bytes of text looked at together; the working arrays take some 40 times their room.
+PART = 1 << 20
 UNKNOWN = "und"
 #: ASCII letters in lower case; other ASCII bytes as a space; the rest as it is.
 _FOLD = np.array([b if b >= 128 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256)], np.uint8)
@@ -51,7 +53,7 @@ def _places(grams: np.ndarray) -> list[np.ndarray]:
 
 @dataclass(frozen=True)
 class Filters:
-    """``slots[i]`` has bit ``l`` set if the filter of ``languages[l]`` has bit ``i``."""
+    """``slots[l // 64, i]`` has bit ``l % 64`` set if the filter of ``languages[l]`` has bit ``i``."""
 
     languages: list[str]
     slots: np.ndarray
@@ -59,28 +61,27 @@ class Filters:
     @property
     def by_chance(self) -> np.ndarray:
         """Share of unknown n-grams that each filter takes for known."""
-        full = [np.count_nonzero(self.slots >> np.uint64(k) & np.uint64(1)) / BITS for k in range(len(self.languages))]
+        full = [np.count_nonzero(self.slots[k // 64] >> np.uint64(k % 64) & np.uint64(1)) / BITS for k in range(len(self.languages))]
         return np.array(full) ** PROBES
 
-    def languages_of(self, grams: np.ndarray) -> np.ndarray:
-        """For each n-gram, the languages that have it, as bits."""
-        first, *others = (self.slots[p] for p in _places(grams))
-        for more in others:
-            first &= more
-        return first
+    def languages_of(self, grams: np.ndarray) -> Iterator[np.ndarray]:
+        """For each n-gram, the languages that have it, as bits; 64 languages at a time."""
+        places = _places(grams)
+        for slots in self.slots:
+            yield np.bitwise_and.reduce([slots[p] for p in places])
 
     def shares(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each text and language, the share of n-grams that the language has."""
         grams = _grams(data, offsets)
         n = np.diff(offsets)
-        found = self.languages_of(grams)
         blank = grams == np.uint64(int.from_bytes(b" " * WIDTH, "little"))
-        found[blank] = 0
         out = np.zeros((len(n), max(1, len(self.languages))))
         counts = np.zeros(len(data) + 1, np.int64)
-        for k in range(len(self.languages)):
-            np.cumsum(found >> np.uint64(k) & np.uint64(1), out=counts[1:], dtype=np.int64)
-            out[:, k] = counts[offsets[1:]] - counts[offsets[:-1]]
+        for first, found in enumerate(self.languages_of(grams)):
+            found[blank] = 0
+            for k in range(64 * first, min(64 * (first + 1), len(self.languages))):
+                np.cumsum(found >> np.uint64(k % 64) & np.uint64(1), out=counts[1:], dtype=np.int64)
+                out[:, k] = counts[offsets[1:]] - counts[offsets[:-1]]
         chance = self.by_chance if self.languages else 0
         return np.maximum(out / np.maximum(n, 1)[:, None] - chance, 0) / (1 - chance)
 
@@ -89,12 +90,11 @@ def learn(labelled: DataFrame, sample: int = SAMPLE) -> Filters:
     """Build the filters from ``text`` and ``lang``; rows that lack either are left out.
 
     About ``sample`` texts of each language, drawn by a hash of the text, are
-    read. At most 64 languages can be told apart.
+    read. Without such rows the filters know no language. Each language takes
+    memory for its own filter in every task.
     """
     labelled = labelled.filter("text is not null and lang is not null").select("text", "lang")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()}
-    if len(sizes) > 64:
-        raise ValueError(f"{len(sizes)} languages; a filter word has 64 bits")
     languages = list(sizes)
     number = F.lit(None).cast("int")
     chosen = F.lit(False)
@@ -103,7 +103,7 @@ def learn(labelled: DataFrame, sample: int = SAMPLE) -> Filters:
         chosen |= (F.col("lang") == name) & (F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(min(1, sample / sizes[name]) * (1 << 30)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in texts.in_parts(batches):
+        for batch in texts.in_parts(batches, most=PART):
             data, offsets = texts.text_bytes(batch.column("text"))
             owner = np.repeat(np.asarray(batch.column("language")), np.diff(offsets)).astype(np.uint64)
             keys, times = np.unique(_grams(data, offsets) | owner << np.uint64(8 * WIDTH), return_counts=True)
@@ -114,11 +114,11 @@ def learn(labelled: DataFrame, sample: int = SAMPLE) -> Filters:
     rows = rows.withColumn("language", F.shiftright("gram", 8 * WIDTH))
     order = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("times"), "gram"))
     kept = rows.withColumn("order", order).filter(F.col("order") <= KEPT).toPandas()
-    slots = np.zeros(BITS, np.uint64)
+    slots = np.zeros((-(-len(languages) // 64), BITS), np.uint64)
     for k in range(len(languages)):
         grams = kept["gram"][kept["language"] == k].to_numpy(np.int64).view(np.uint64) & np.uint64((1 << 8 * WIDTH) - 1)
         for place in _places(grams):
-            slots[place] |= np.uint64(1 << k)
+            slots[k // 64, place] |= np.uint64(1 << k % 64)
     return Filters(languages, slots)
 
 
@@ -138,7 +138,7 @@ def with_language(documents: DataFrame, filters: Filters, keep: list[str] | None
     def guess(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = known.value
         names = np.array([*own.languages, UNKNOWN], object)
-        for batch in texts.in_parts(batches, text_name):
+        for batch in texts.in_parts(batches, text_name, PART):
             *kept, text, has_letter = batch.columns
             shares = own.shares(*texts.text_bytes(text))
             total = shares.sum(1)

@@ -90,6 +90,8 @@ def fit(documents: list[tuple[np.ndarray, np.ndarray]], good: np.ndarray, size:
     rng = np.random.default_rng(0)
     share = np.clip(good.mean(), 0.01, 0.99) if len(good) else 0.5
     model = Machine(float(np.log(share / (1 - share))), np.zeros(size), rng.normal(0, 0.05, (size, FACTORS)))
+    if not len(good):
+        return Machine(0.0, np.zeros(size), np.zeros((size, FACTORS)))
     seen, seen_vectors = np.full(size, 1e-2), np.full((size, FACTORS), 1e-2)
     for _ in range(EPOCHS):
         order = rng.permutation(len(documents))
@@ -118,7 +120,7 @@ def learn(documents: DataFrame, labels: DataFrame, metadata: Sequence[str] = (),
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); null labels are left out and of
     several for one document the lowest counts. About ``sample`` documents, drawn by a hash
-    of their id, are read, in one task. ``metadata`` names numeric columns of the documents.
+    of their id, are read, in one task. Without labelled documents every score is 0.5. ``metadata`` names numeric columns of the documents.
     """
     labels = labels.filter("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     part = min(1.0, sample / max(1, labels.count()))
@@ -139,6 +141,8 @@ def learn(documents: DataFrame, labels: DataFrame, metadata: Sequence[str] = (),
 
     rows = documents.select("doc_id", "text", *metadata).join(labels, "doc_id").mapInArrow(extract, "doc_id long, good double, number binary, value binary")
     model = rows.repartition(1).sortWithinPartitions("doc_id", "number").mapInArrow(train, "bias double, weights binary, vectors binary").first()
+    if model is None:
+        return fit([], np.empty(0), size)
     return Machine(model["bias"], np.frombuffer(model["weights"]), np.frombuffer(model["vectors"]).reshape(size, FACTORS))
 
 

@@ -1,7 +1,7 @@
 """Sharding by vector bin packing.
 
-Rows with equal texts form a group. Groups are gathered into bundles; a group
-too large for one is split. Each bundle is a vector of bytes, tokens and rows. The largest
+Rows with equal texts form a group. Small groups are gathered into bundles, a
+large one is a bundle of its own, and only one that no shard can hold is split. Each bundle is a vector of bytes, tokens and rows. The largest
 come first, and each goes to the shard where the dot product of the bundle and
 what the shard still holds free is highest. The number of bundles depends on
 the number of shards, not on the data, so the packing itself stays small.
@@ -18,7 +18,7 @@ from feedwatch.llm.texts import word_count
 
 #: Bundles of small groups per shard.
 BUNDLES = 128
-#: A group of more than this part of a shard's fair share is a bundle, or several, of its own.
+#: A group of more than this part of a shard's fair share is a bundle of its own, or several of this size if it exceeds the share.
 LARGE = 1 / 64
 
 
@@ -45,8 +45,9 @@ def sharded(documents: DataFrame, shards: int = 40) -> DataFrame:
     Returns the rows of ``documents`` with ``size`` (UTF-8 bytes of the text and
     16 for the row), ``shard`` and ``slot``, the row's place in its shard,
     gapless from 0; columns of these names are replaced. Null texts have no
-    bytes. Equal texts share a shard unless their group is larger than a small
-    part of one. Of repeated rows, which gets which slot is open.
+    bytes. Equal texts share a shard unless their group is larger than a shard's
+    fair share. Of repeated rows, which gets which slot is open. An empty table
+    gives no rows.
     """
     kept = [c for c in documents.columns if c.lower() not in ("size", "shard", "slot")]
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 16
@@ -56,7 +57,7 @@ def sharded(documents: DataFrame, shards: int = 40) -> DataFrame:
     share = F.greatest(*(F.col(c) / max(1, total[c] or 0) for c in ("size", "tokens", "rows"))) * shards
     groups = rows.groupBy("key").agg(F.sum("size").alias("size"), F.sum("tokens").alias("tokens"), F.count("*").alias("rows"))
     # Each row here stands for LARGE of a shard in one of three resources: at most 3 * shards / LARGE rows.
-    large = groups.filter(share > LARGE).select("key", F.ceil(share / LARGE).cast("int").alias("parts"))
+    large = groups.filter(share > LARGE).select("key", F.when(share > 1, F.ceil(share / LARGE)).otherwise(1).cast("int").alias("parts"))
     large = documents.sparkSession.createDataFrame([tuple(r) for r in large.collect()], "large long, parts int")
 
     def bundled(df: DataFrame) -> DataFrame:

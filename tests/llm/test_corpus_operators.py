@@ -82,6 +82,9 @@ def test_chats_of_all_layouts_read_back_exactly(spark):
     found = {r.conv_id: ([tuple(t) for t in r.turns], r.loss_text) for r in chat_format.read_back(chats).collect()}
     same = ([("user", "hi"), ("assistant", "yo")], "yo")
     assert found == {1: same, 2: same, 3: same, 6: ([("us\ner", odd), ("assistant", odd)], odd), 7: ([("", "")], "")}
+    extra = chat_format.canonical_turns(spark.createDataFrame([(8, "hi", "yo", "x")], "conv_id long, prompt string, response string, input string"))
+    assert [tuple(r) for r in extra.orderBy("turn").collect()] == [(8, 0, "user", "hi"), (8, 1, "assistant", "yo")]
+    assert chat_format.format_digests(chat_format.formatted(rows.limit(0))).count() == 0
     with pytest.raises(ValueError):
         chat_format.canonical_turns(spark.createDataFrame([(1, "x")], "conv_id long, other string"))
 
@@ -95,6 +98,43 @@ def test_leaks_with_edits_are_found(spark):
     assert sorted(map(tuple, found.collect())) == [(1, 9, 0), (2, 9, 3)]
 
 
+def test_leaks_equal_brute_force(spark):
+    rng = random.Random(8)
+    items = [(i, " ".join(_words(100 + i, rng.choice((1, 3, 7, 20))))) for i in range(30)] + [(30, ""), (31, None), (32, "B")]
+
+    def changed(text, edits):
+        for _ in range(edits):
+            at = rng.randrange(len(text))
+            text = text[:at] + rng.choice(("", "x", "xy")) + text[at + 1 :]
+        return text
+
+    docs = [(i, " ".join([*_words(i, 20), changed(items[i % 30][1], rng.randint(0, 4)), *_words(i + 500, 9)])) for i in range(150)]
+    docs += [(150, None), (151, ""), (152, items[0][1]), (153, f"a{items[0][1]}b"), (154, "a, B."), (154, "a, B."), (155, "word " * 20_000 + items[5][1])]
+
+    def distance(item, text):
+        """Fewest edits to some part of the text, row by row."""
+        row = [0] * (len(text) + 1)
+        for i, c in enumerate(item, 1):
+            before, row = row, [i]
+            for j, d in enumerate(text, 1):
+                row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (c != d)))
+        return min(row)
+
+    plain = lambda t: " ".join((t or "").lower().split())
+    want = set()
+    for d, text in docs:
+        for i, item in ((i, plain(t)) for i, t in items):
+            whole = re.search(rf"(?<![^\W_]){re.escape(item)}(?![^\W_])", plain(text)) if item else None
+            if len(item) < decontaminate.LEAST_CHARS:
+                want |= {(d, i, 0)} if whole else set()
+            elif (n := 0 if whole else distance(item, plain(text)[-3000:])) <= len(item) // decontaminate.CHARS_PER_EDIT:
+                want.add((d, i, n))
+    frames = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = decontaminate.leaks(*frames).collect()
+    assert len(found) == len(want) > 100 and set(map(tuple, found)) == want
+    assert decontaminate.leaks(frames[0], frames[1].limit(0)).count() == decontaminate.leaks(frames[0].limit(0), frames[1]).count() == 0
+
+
 def test_mix_meets_targets_and_repeats(spark):
     assert mixing.source_targets({"a": 100, "b": 100, None: 1000}, (5, 2, 1), 1.5, 2.0) == {"a": 200, "b": 200, None: 1400}
     rows = [(i, "w " * (1 + i % 9), ("a", "b", None)[i % 3]) for i in range(3000)]
@@ -115,6 +155,14 @@ def test_shards_are_even_with_a_hot_group_and_clashing_names(spark):
     assert all(sorted(s) == list(range(len(s))) for _, s in by.slot)
 
 
+def test_groups_that_fit_a_shard_stay_whole(spark):
+    rows = [(i, f"group {i % 9}" if i < 900 else " ".join(_words(i, 9))) for i in range(4000)]
+    placed = sharding.sharded(spark.createDataFrame(rows, "doc_id long, text string"), 8).toPandas()
+    assert placed.groupby("text").shard.nunique().max() == 1
+    assert placed.groupby("shard")["size"].sum().max() < 1.05 * placed.groupby("shard")["size"].sum().mean()
+    assert sharding.sharded(spark.createDataFrame([], "doc_id long, text string"), 8).count() == 0
+
+
 def test_rules_and_reputation_of_hosts(spark):
     rules = [url_reputation.Rule("block", "net/"), url_reputation.Rule("allow", "example.net/en/")]
     pages = [(f"http://bad.test/{i}", True) for i in range(40)] + [(f"http://good.test/{i}", False) for i in range(40)]
@@ -148,6 +196,17 @@ def test_languages_and_texts_without_letters(spark):
     assert all(r.lang_pred == r.has_letter and 0 <= r.score <= 1 for r in found.collect())
 
 
+def test_more_languages_than_a_word_has_bits(spark):
+    letters = lambda k: "".join(_words(k, 40))
+    rows = [(letters(k) * 3, f"l{k:03}") for k in range(150)]
+    frame = spark.createDataFrame(rows, "text string, lang string")
+    found = language_id.with_language(frame, language_id.learn(frame))
+    assert found.filter("lang <> lang_pred").count() == 0
+    none = language_id.learn(frame.limit(0))
+    assert {r.lang_pred for r in language_id.with_language(frame, none).collect()} == {language_id.UNKNOWN}
+    assert language_id.with_language(frame.limit(0), none).count() == 0
+
+
 def test_exchange_finds_alternating_classes():
     pairs = np.zeros((8, 8))
     pairs[:4, 4:] = pairs[4:, :4] = 10
@@ -210,3 +269,5 @@ def test_quality_of_held_out_and_empty_texts(spark):
     labels = spark.createDataFrame([(i, int(i % 4 != 0)) for i in range(300)] + [(5, None)], "doc_id long, quality int")
     found = {r.doc_id: r.quality_score for r in quality.with_quality(docs, quality.learn(docs, labels)).collect()}
     assert all((found[i] > 0.5) == (i % 4 != 0) for i in range(300, 400)) and 0 <= found[900] == found[901] <= 1
+    unlabelled = quality.with_quality(docs, quality.learn(docs, labels.limit(0)))
+    assert {r.quality_score for r in unlabelled.collect()} == {0.5} and quality.with_quality(docs.limit(0), quality.learn(docs, labels)).count() == 0
