@@ -24,11 +24,6 @@ def trailing_window(as_of: date, days: int) -> tuple[date, date]:
     return as_of - timedelta(days=days), as_of
 
 
-def years_between(start: date, end: date) -> list[int]:
-    """Every calendar year the inclusive range touches."""
-    return list(range(start.year, end.year + 1))
-
-
 def is_business_day(col: Column, weekdays=MONDAY_TO_FRIDAY) -> Column:
     return F.weekday(col).isin(list(weekdays))
 

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwatch.functions import text
-from feedwatch.operators import history, logs, quality, tables, trends
+from feedwatch.operators import history, logs, master_history, quality, tables, trends
 from feedwatch.operators import quotes as quote_ops
 from feedwatch.operators.labels import label_counts, without_country_group
-from feedwatch.plans import backfill, presence_table, reports, snapshot_loads
+from feedwatch.plans import backfill, extract_intake as intake, presence_table, reports, snapshot_loads
 from feedwatch.session import fresh_dir, output_root, report_date
 from feedwatch.sources import contracts, snapshots
 from feedwatch.sources import csv as csv_io
@@ -313,6 +313,18 @@ def snapshot_to_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.rows
 
 
+def extract_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take every extract in and list what became of it."""
+    path = fresh_dir(spark, "extract-intake")
+    intake.take_in(read_table(spark, data_dir, "extract_files"), path)
+    return intake.read_ledger(spark, path)
+
+
+def instrument_master_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, name and currency of every instrument over time."""
+    return master_history.instrument_master_history(read_table(spark, data_dir, "extract_files"))
+
+
 def profile_storage_types(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = [tables.profile_storage_types(read_table(spark, data_dir, n), n) for n in TABLE_NAMES]
     return tables.union_all(frames)
@@ -350,9 +362,19 @@ def cached_table_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- backfills ------------------------------------------------------
 
 
+def _backfill_dir(spark: SparkSession, kind: str, data_dir: str, start: date, end: date) -> str:
+    """Progress is kept per input folder and range: a stopped run resumes, a finished one is built anew."""
+    source = hashlib.md5(data_dir.encode("utf-8")).hexdigest()[:12]
+    return f"{output_root(spark)}/{kind}/{source}/{start.isoformat()}_{end.isoformat()}"
+
+
 def daily_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and files of the daily reports of every weekday from April 2025 to the report date."""
     start, end = date(2025, 4, 1), report_date(spark)
-    # progress is kept per input folder and range: a stopped run resumes, a finished one is built anew
-    source = hashlib.md5(data_dir.encode("utf-8")).hexdigest()[:12]
-    out = f"{output_root(spark)}/backfill/{source}/{start.isoformat()}_{end.isoformat()}"
-    return backfill.run_backfill(_tables(spark, data_dir), start, end, out)
+    return backfill.run_backfill(_tables(spark, data_dir), start, end, _backfill_dir(spark, "backfill", data_dir, start, end))
+
+
+def monthly_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and files of the monthly reports of every month end from July 2023 to June 2025."""
+    start, end = date(2023, 7, 31), date(2025, 6, 30)
+    return backfill.run_monthly_backfill(_tables(spark, data_dir), start, end, _backfill_dir(spark, "monthly-backfill", data_dir, start, end))

@@ -149,11 +149,6 @@ def presence(
     )
 
 
-def class_presence(quotes: DataFrame, instruments: DataFrame, rule: ClassRule, **kw) -> DataFrame:
-    """Presence of one class, without the ``asset_class`` column."""
-    return presence(quotes, instruments, {rule.asset_class: rule}, **kw).drop("asset_class")
-
-
 def count_instruments(presence_df: DataFrame, grain: str = "day", by_class: bool = False) -> DataFrame:
     """Distinct instruments per exchange and period from a presence table."""
     keys = (["asset_class"] if by_class else []) + ["exchange_id"] + list(GRAIN_KEYS[grain])

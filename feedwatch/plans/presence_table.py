@@ -8,13 +8,8 @@ A presence table is a folder of Parquet data plus numbered version manifests::
 Data folders are written once and never changed. A manifest maps every live
 table partition (class and month) to the writes that hold its rows, so a
 refresh of the trailing window writes only the one or two months it
-touches and reuses every other partition as it is. A version is committed by
-renaming its manifest into ``_versions`` under the next number, without
-overwrite: readers take the highest number and so see the previous version or
-the new one whole, never a mixture, and of two writers racing for one number
-the second fails instead of losing the first one's rows. Readers list the
-live folders of the manifest and Spark scans just those, with the class,
-month and write id taken from the folder names.
+touches and reuses every other partition as it is. How versions are committed
+and read is in :mod:`feedwatch.plans.versions`.
 
 The manifest also records the last stream batch merged into the table, which
 lets a restarted stream skip batches that were already committed.
@@ -22,7 +17,6 @@ lets a restarted stream skip batches that were already committed.
 
 from __future__ import annotations
 
-import json
 import uuid
 from datetime import date
 
@@ -31,32 +25,17 @@ from pyspark.sql import functions as F
 
 from feedwatch.functions.calendar import trailing_window
 from feedwatch.operators.history import all_class_daily_presence
-from feedwatch.sources.files import list_names, read_text, write_text
+from feedwatch.plans.versions import base_version, commit, current_version, read_manifest, read_parts, retried, with_write, write_parts
 
 COLUMNS = ("asset_class", "quote_date", "instrument_id", "exchange_id")
 SCHEMA = "asset_class string, quote_date date, instrument_id bigint, exchange_id bigint"
 PARTITIONS = ("asset_class", "quote_month")
-WRITE_COLUMN = "w"
-
-
-class ConcurrentCommitError(RuntimeError):
-    """Another writer committed the version this writer was about to commit."""
 
 
 def _with_month(df: DataFrame) -> DataFrame:
     return df.withColumn("quote_month", F.date_format("quote_date", "yyyy-MM"))
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    """Cluster rows by table partition with an adaptive rebalance.
-
-    Adaptive execution splits a hot class-month across several tasks and
-    merges small ones, aiming at ``spark.sql.adaptive.advisoryPartitionSizeInBytes``
-    per task, so the files written are neither tiny nor one per huge month.
-    """
-    return df.hint("rebalance", *PARTITIONS)
-
-
 def months_between(start: date, end: date) -> list[str]:
     """Every ``yyyy-MM`` month that the inclusive range touches."""
     months, y, m = [], start.year, start.month
@@ -66,63 +45,8 @@ def months_between(start: date, end: date) -> list[str]:
     return months
 
 
-# ---- versions ---------------------------------------------------------------
-
-
-def current_version(spark: SparkSession, path: str) -> tuple[int, dict]:
-    """(number, manifest) of the newest committed version; (0, empty) for none."""
-    numbers = [int(n[:-5]) for n in list_names(spark, f"{path}/_versions") if n.endswith(".json") and n[:-5].isdigit()]
-    if not numbers:
-        return 0, {"partitions": {}}
-    version = max(numbers)
-    return version, json.loads(read_text(spark, f"{path}/_versions/{version:010d}.json"))
-
-
-def _commit(spark: SparkSession, path: str, version: int, manifest: dict) -> int:
-    """Commit ``manifest`` as ``version``; fails if that version exists already."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    Path = jvm.org.apache.hadoop.fs.Path
-    tmp = f"{path}/_versions/.{version:010d}.{uuid.uuid4().hex}.tmp"
-    write_text(spark, tmp, json.dumps(manifest, sort_keys=True))
-    target = Path(f"{path}/_versions/{version:010d}.json")
-    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf)
-    rename = jvm.org.apache.hadoop.fs.Options.Rename
-    opts = spark.sparkContext._gateway.new_array(rename, 1)
-    opts[0] = rename.NONE
-    try:
-        fc.rename(Path(tmp), target, opts)
-    except Exception as exc:  # the target exists: someone else committed it
-        raise ConcurrentCommitError(f"version {version} of {path} was committed by another writer") from exc
-    return version
-
-
 def _write_rows(rows: DataFrame, path: str, write_id: str, columns=COLUMNS) -> list[str]:
-    """Write rows under a new write id; the table partitions it wrote.
-
-    Dynamic partition overwrite replaces only the partitions the rows fall in,
-    which all carry the new write id, so no existing folder is touched, and
-    each job stages its files in its own folder, so writers do not collide.
-    """
-    spark = rows.sparkSession
-    (
-        _spread(_with_month(rows.select(*columns)))
-        .withColumn(WRITE_COLUMN, F.lit(write_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITIONS, WRITE_COLUMN)
-        .parquet(f"{path}/data")
-    )
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/data/asset_class=*/quote_month=*/{WRITE_COLUMN}={write_id}")
-    found = pattern.getFileSystem(conf).globStatus(pattern) or []
-    parts = []
-    for status in found:
-        leaf = status.getPath()
-        month = leaf.getParent()
-        parts.append(f"{month.getParent().getName()}/{month.getName()}")
-    return sorted(parts)
+    return write_parts(_with_month(rows.select(*columns)), path, write_id, PARTITIONS)
 
 
 def read_versioned(
@@ -138,25 +62,14 @@ def read_versioned(
     elif version == 0:
         manifest = {"partitions": {}}
     else:
-        manifest = json.loads(read_text(spark, f"{path}/_versions/{version:010d}.json"))
+        manifest = read_manifest(spark, path, version)
     live = {p: w for p, w in manifest["partitions"].items() if months is None or _month_of(p) in months}
     return _read_writes(spark, path, live, schema)
 
 
 def _read_writes(spark: SparkSession, path: str, partitions: dict[str, list[str]], schema: str) -> DataFrame:
     """Rows of the given writes of each table partition."""
-    folders = [f"{path}/data/{part}/{WRITE_COLUMN}={w}" for part, writes in sorted(partitions.items()) for w in writes]
-    empty = spark.createDataFrame([], schema)
-    if not folders:
-        return empty
-    stored = [f for f in empty.schema.fields if f.name != "asset_class"]
-    file_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in stored)
-    return (
-        spark.read.option("basePath", f"{path}/data")
-        .schema(f"{file_schema}, asset_class string, quote_month string, {WRITE_COLUMN} string")
-        .parquet(*folders)
-        .select(*empty.columns)
-    )
+    return read_parts(spark, path, partitions, schema, "asset_class string, quote_month string")
 
 
 def read_presence(spark: SparkSession, path: str, version: int | None = None, months=None) -> DataFrame:
@@ -174,18 +87,10 @@ def write_presence(presence: DataFrame, path: str) -> DataFrame:
     version, _ = current_version(spark, path)
     write_id = uuid.uuid4().hex
     parts = _write_rows(presence, path, write_id)
-    _commit(spark, path, version + 1, {"partitions": {p: [write_id] for p in parts}})
+    commit(spark, path, version + 1, {"partitions": {p: [write_id] for p in parts}})
     return read_presence(spark, path)
 
 
-def _base(spark: SparkSession, path: str, version: int | None) -> tuple[int, dict]:
-    """The version a change builds on: the one its rows were read from, or the newest."""
-    newest, manifest = current_version(spark, path)
-    if version not in (None, newest):
-        raise ConcurrentCommitError(f"{path} has moved from version {version} to {newest}")
-    return newest, manifest
-
-
 def replace_months(rows: DataFrame, path: str, months: list[str], columns=COLUMNS, version: int | None = None) -> int:
     """Commit a version whose rows in ``months`` are exactly ``rows``; other months are kept.
 
@@ -194,12 +99,12 @@ def replace_months(rows: DataFrame, path: str, months: list[str], columns=COLUMN
     Returns the committed version.
     """
     spark = rows.sparkSession
-    version, manifest = _base(spark, path, version)
+    version, manifest = base_version(spark, path, version)
     write_id = uuid.uuid4().hex
     parts = _write_rows(rows, path, write_id, columns)
     live = {p: w for p, w in manifest["partitions"].items() if _month_of(p) not in months}
     live.update({p: [write_id] for p in parts})
-    return _commit(spark, path, version + 1, {"partitions": live})
+    return commit(spark, path, version + 1, {"partitions": live})
 
 
 def append_rows(rows: DataFrame, path: str, columns=COLUMNS, version: int | None = None) -> int:
@@ -208,25 +113,12 @@ def append_rows(rows: DataFrame, path: str, columns=COLUMNS, version: int | None
     ``version`` is as in :func:`replace_months`. Without rows nothing is committed.
     """
     spark = rows.sparkSession
-    version, manifest = _base(spark, path, version)
+    version, manifest = base_version(spark, path, version)
     write_id = uuid.uuid4().hex
     parts = _write_rows(rows, path, write_id, columns)
     if not parts:
         return version
-    live = {p: list(w) for p, w in manifest["partitions"].items()}
-    for p in parts:
-        live.setdefault(p, []).append(write_id)
-    return _commit(spark, path, version + 1, {"partitions": live})
-
-
-def retried(change, tries: int = 5):
-    """Run ``change``, which reads a version and commits on it, again if another writer came between."""
-    for left in reversed(range(tries)):
-        try:
-            return change()
-        except ConcurrentCommitError:
-            if not left:
-                raise
+    return commit(spark, path, version + 1, {"partitions": with_write(manifest, parts, write_id)["partitions"]})
 
 
 def compact(spark: SparkSession, path: str) -> int:
@@ -249,7 +141,7 @@ def compact(spark: SparkSession, path: str) -> int:
         for part, old in split.items():
             if set(old) <= set(live.get(part, ())):
                 live[part] = [write_id, *(w for w in live[part] if w not in old)]
-        return _commit(spark, path, newest + 1, {"partitions": live})
+        return commit(spark, path, newest + 1, {"partitions": live})
 
     return retried(swap)
 

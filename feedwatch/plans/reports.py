@@ -158,10 +158,14 @@ def publish_daily(rows: DataFrame, as_of: date, out_dir: str, classes=ASSET_CLAS
     return publish(daily_files(rows, as_of, classes), out_dir, ",")
 
 
+def monthly_file_name(asset_class: str, as_of: date) -> str:
+    return f"monthly_{asset_class}_{as_of.isoformat()}.csv"
+
+
 def publish_monthly(rows: DataFrame, as_of: date, out_dir: str, classes=ASSET_CLASSES) -> tuple[list[str], list[str]]:
     """Write the monthly file of each class from rows tagged by class."""
     parts = {
-        f"monthly_{cls}_{as_of.isoformat()}.csv": partial(
+        monthly_file_name(cls, as_of): partial(
             monthly_matrix, rows.where(F.col("asset_class") == cls).select(*MONTHLY_COLUMNS)
         )
         for cls in classes

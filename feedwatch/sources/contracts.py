@@ -13,17 +13,19 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DataType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from feedwatch.sources.snapshots import file_records, latest_stamped_files
 
-INSTRUMENT_MASTER_CONTRACT = StructType(
-    [
-        StructField("instrument_id", LongType()),
-        StructField("instrument_type", IntegerType()),
-        StructField("instrument_name", StringType()),
-        StructField("currency", StringType()),
-    ]
+
+
+def columns(**types: DataType) -> StructType:
+    """A contract from column names and types, in order."""
+    return StructType([StructField(name, kind) for name, kind in types.items()])
+
+
+INSTRUMENT_MASTER_CONTRACT = columns(
+    instrument_id=LongType(), instrument_type=IntegerType(), instrument_name=StringType(), currency=StringType()
 )
 NULL_TOKENS = ("", "NA", "n/a")
 
@@ -38,31 +40,34 @@ def check_structure(columns: list[str], contract: StructType) -> str | None:
     return "wrong order"
 
 
-def check_types(schema: StructType, contract: StructType) -> str | None:
-    """Why a DataFrame schema breaks the contract's names or types, or None."""
-    reason = check_structure(schema.fieldNames(), contract)
-    if reason:
-        return reason
-    for got, want in zip(schema.fields, contract.fields):
-        if got.dataType != want.dataType:
-            return f"wrong type: {got.name} is {got.dataType.simpleString()}, expected {want.dataType.simpleString()}"
-    return None
-
-
 def _value(fields, i: int, null_tokens) -> F.Column:
     v = F.get(fields, i)
     return F.when(~v.isin(list(null_tokens)), v)
 
 
-def contract_records(
-    files: DataFrame, contract: StructType = INSTRUMENT_MASTER_CONTRACT, null_tokens=NULL_TOKENS
-) -> tuple[DataFrame, DataFrame]:
-    """Typed records of passing files, and (file_path, reason) of every rejected file.
+def parsed(text: F.Column, kind: DataType) -> F.Column:
+    """``text`` as a value of a type; null if it isn't one.
 
-    Empty files are rejected (no header); header-only files pass with no rows.
-    Each file is split once: every record carries its file's header, and a
-    window over the file's records decides the file's fate, so the Python
-    split is not repeated for the check and the rows.
+    Spaces around a number don't matter. A boolean is ``true`` or ``false`` in any
+    case, a timestamp ``yyyy-MM-dd HH:mm:ss``; spaces around either make it invalid.
+    """
+    if isinstance(kind, StringType):
+        return text
+    if isinstance(kind, BooleanType):
+        return F.when(F.lower(text) == "true", True).when(F.lower(text) == "false", False)
+    if isinstance(kind, TimestampNTZType):
+        return F.when(text.rlike(r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"), text.try_cast(kind))
+    if isinstance(kind, DoubleType):
+        return F.when(~text.rlike(r"[dDfF]\s*\z"), text.try_cast(kind))  # a suffix that only programs write
+    return text.try_cast(kind)
+
+
+def judged_records(files: DataFrame, contract: StructType = INSTRUMENT_MASTER_CONTRACT, null_tokens=NULL_TOKENS) -> DataFrame:
+    """Every record of the files with typed values and the reason why its file breaks the contract, or null.
+
+    The header is record 0; an empty file has no records. Each file is split once:
+    a window over its records decides its fate, so the Python split is not
+    repeated for the check and the rows.
     """
     names = contract.fieldNames()
     recs = file_records(files, with_header=True)
@@ -71,7 +76,7 @@ def contract_records(
     typed_cols, bad = [], []
     for i, f in enumerate(contract.fields):
         raw = _value(F.col("fields"), i, null_tokens)
-        typed = raw.try_cast(f.dataType) if f.dataType.simpleString() != "string" else raw
+        typed = parsed(raw, f.dataType)
         typed_cols.append(typed.alias(f.name))
         bad.append(raw.isNotNull() & typed.isNull())
     row_bad = (F.col("record_no") > 0) & reduce(lambda a, b: a | b, bad)
@@ -80,7 +85,7 @@ def contract_records(
         .when(reduce(lambda a, b: a & b, [F.array_contains("header", n) for n in names]), F.lit("wrong order"))
         .otherwise(F.lit("missing column"))
     )
-    judged = (
+    return (
         recs.select(
             "file_path",
             "record_no",
@@ -88,8 +93,19 @@ def contract_records(
             header.alias("header"),
             F.max(row_bad).over(per_file).alias("_bad"),
         )
-        .withColumn("reason", F.coalesce(structure, F.when(F.col("_bad"), F.lit("wrong type"))))
+        .select("file_path", "record_no", *names, F.coalesce(structure, F.when(F.col("_bad"), F.lit("wrong type"))).alias("reason"))
     )
+
+
+def contract_records(
+    files: DataFrame, contract: StructType = INSTRUMENT_MASTER_CONTRACT, null_tokens=NULL_TOKENS
+) -> tuple[DataFrame, DataFrame]:
+    """Typed records of passing files, and (file_path, reason) of every rejected file.
+
+    Empty files are rejected (no header); header-only files pass with no rows.
+    """
+    names = contract.fieldNames()
+    judged = judged_records(files, contract, null_tokens)
     rows = judged.where(F.col("reason").isNull() & (F.col("record_no") > 0)).select(
         "file_path", "record_no", *names
     )

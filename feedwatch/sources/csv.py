@@ -212,8 +212,3 @@ def load_table_cached(df: DataFrame, folder: str, name: str, reuse: bool = False
         schema = StructType.fromJson(json.loads(read_text(spark, target + ".schema.json")))
         return read_csv_exact(spark, target, schema)
     return extract_table_snapshot(df, folder, name)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for local-only helpers."""
-    return path[5:] if path.startswith("file:") else os.fspath(path)

@@ -66,6 +66,30 @@ def read_text(spark: SparkSession, path: str) -> str:
     return bytes(data).decode("utf-8")
 
 
+def single_files(spark: SparkSession, folders: list[str]) -> list[str]:
+    """The one data file of each folder."""
+    found = []
+    for folder in folders:
+        (name,) = (n for n in list_names(spark, folder) if n.startswith("part-"))
+        found.append(f"{folder}/{name}")
+    return found
+
+
+def rename_over(spark: SparkSession, targets: dict[str, str], tmp: str) -> None:
+    """Rename files, each onto its target, and delete the temporary folder ``tmp`` that held them."""
+    jvm, conf = _hadoop(spark)
+    Path = jvm.org.apache.hadoop.fs.Path
+    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(Path(tmp).toUri(), conf)
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    opts = spark.sparkContext._gateway.new_array(rename, 1)
+    opts[0] = rename.OVERWRITE
+    fs = Path(tmp).getFileSystem(conf)
+    for source, target in targets.items():
+        fs.mkdirs(Path(target).getParent())
+        fc.rename(Path(source), Path(target), opts)
+    fs.delete(Path(tmp), True)
+
+
 def publish_single_csv(df: DataFrame, target: str, sep: str = ",", sort_by=None) -> str:
     """Write ``df`` as one CSV file named ``target``, atomically replacing it.
 
@@ -91,10 +115,5 @@ def publish_single_csv(df: DataFrame, target: str, sep: str = ",", sort_by=None)
         out.write(bytearray((sep.join(df.columns) + "\n").encode("utf-8")))
         out.close()
         parts = [part]
-    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(tmp.toUri(), conf)
-    rename = jvm.org.apache.hadoop.fs.Options.Rename
-    opts = spark.sparkContext._gateway.new_array(rename, 1)
-    opts[0] = rename.OVERWRITE
-    fc.rename(parts[0], target_path, opts)
-    fs.delete(tmp, True)  # the temporary folder made above
+    rename_over(spark, {parts[0].toString(): target_path.toString()}, tmp.toString())
     return target_path.toString()

@@ -51,6 +51,6 @@ def test_finished_backfill_is_built_anew(spark, sf0001, tmp_dir):
     early = tables.quotes.where("loaded_at < timestamp_ntz'2025-06-10 00:00:00'")
     start, end = date(2025, 6, 12), date(2025, 6, 13)
     before = run_backfill(MarketTables(early, *list(vars(tables).values())[1:]), start, end, tmp_dir).count()
-    after = run_backfill(tables, start, end, tmp_dir, files=True).count()
+    after = run_backfill(tables, start, end, tmp_dir).count()
     assert after > before
     assert len(list_names(spark, f"{tmp_dir}/runs/000002/reports/2025-06-13")) == 6

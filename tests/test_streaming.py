@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedwatch.operators.history import all_class_daily_presence
 from feedwatch.operators.logs import log_run_status
 from feedwatch.plans import presence_table as pt
+from feedwatch.plans.versions import ConcurrentCommitError
 from feedwatch.sources.tables import read_table
 from feedwatch.streaming import presence as ps
 from feedwatch.streaming import run_status as rs
@@ -107,7 +108,7 @@ def test_commit_between_read_and_write_is_refused(spark, sf0001, tmp_dir):
     keys = ps.batch_keys(quotes, read_table(spark, sf0001, "instruments"), ps.MONTHLY_RULES, weekdays_only=False)
     path = os.path.join(tmp_dir, "presence")
     ps.merge_keys(keys, path)
-    with pytest.raises(pt.ConcurrentCommitError):
+    with pytest.raises(ConcurrentCommitError):
         pt.append_rows(keys, path, version=0)
 
 
