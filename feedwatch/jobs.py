@@ -11,16 +11,17 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwatch.functions import text
-from feedwatch.operators import history, logs, master_history, quality, tables, trends
+from feedwatch.operators import history, logs, master_history, price_history, quality, tables, trends
 from feedwatch.operators import quotes as quote_ops
 from feedwatch.operators.labels import label_counts, without_country_group
-from feedwatch.plans import backfill, extract_intake as intake, presence_table, reports, snapshot_loads
+from feedwatch.plans import backfill, coverage_summary, presence_table, reports, snapshot_loads
+from feedwatch.plans import extract_intake as intake
 from feedwatch.session import fresh_dir, output_root, report_date
 from feedwatch.sources import contracts, snapshots
 from feedwatch.sources import csv as csv_io
@@ -207,6 +208,34 @@ def coverage_expectation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quote_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late the prices of each exchange first arrive."""
+    t = _tables(spark, data_dir)
+    return history.quote_arrival_delay(t.quotes, t.instruments)
+
+
+def coverage_any_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct instruments of the eight quarters from July 2023 on and of the year up to 2025-06-13."""
+    t, path = _tables(spark, data_dir), fresh_dir(spark, "coverage-summary")
+    coverage_summary.write_summary(t.quotes, t.instruments, path)
+    starts = [date(2023 + q // 4, q % 4 * 3 + 1, 1) for q in range(2, 11)]
+    windows = [(a, b - timedelta(1)) for a, b in zip(starts, starts[1:])] + [(date(2024, 6, 13), date(2025, 6, 13))]
+    return coverage_summary.coverage_of_windows(spark, path, windows, t.exchanges, t.countries)
+
+
+# ---- price history ------------------------------------------------------
+
+
+def consolidated_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One quote per class, day, instrument and exchange."""
+    return price_history.consolidated_quotes(read_table(spark, data_dir, "quotes"))
+
+
+def period_end_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last known closing prices at every month end from July 2023 to June 2025."""
+    return price_history.period_end_prices(read_table(spark, data_dir, "quotes"), date(2023, 7, 1), date(2025, 6, 30))
+
+
 # ---- relational building blocks ------------------------------------------------
 
 
@@ -275,6 +304,11 @@ def run_health_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.run_health_by_day(read_table(spark, data_dir, "run_logs"))
 
 
+def log_error_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error messages of all runs by pattern."""
+    return logs.log_error_patterns(read_table(spark, data_dir, "run_logs"))
+
+
 def parse_run_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.parse_run_logs(read_table(spark, data_dir, "run_logs"))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedwatch.operators.labels import label_counts
 from feedwatch.operators.presence import count_instruments, counting_quotes, presence
-from feedwatch.specs import DAILY_RULES, MONTHLY_RULES
+from feedwatch.specs import DAILY_RULES, DAILY_WINDOW_DAYS, MONTHLY_RULES
 
 
 def all_class_daily_presence(quotes: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -64,6 +64,24 @@ def late_quote_impact(quotes: DataFrame, instruments: DataFrame, lag_days: int =
     )
 
 
+def quote_arrival_delay(quotes: DataFrame, instruments: DataFrame, window_days: int = DAILY_WINDOW_DAYS) -> DataFrame:
+    """How many days after its date each exchange's prices first arrive.
+
+    A priced instrument of a day arrives with its earliest loaded quote. Prices
+    that take longer than ``window_days`` are missed by every daily report.
+    """
+    keys = presence(quotes, instruments, MONTHLY_RULES, grain="day", extra={"arrived": F.min("loaded_at")})
+    delay = F.datediff(F.to_date("arrived"), "quote_date")
+    within = lambda share: F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY delay)").cast("int")
+    return keys.select("asset_class", "exchange_id", delay.alias("delay")).groupBy("asset_class", "exchange_id").agg(
+        F.count(F.lit(1)).alias("n_keys"),
+        F.count_if(F.col("delay") > window_days).alias("n_missed"),
+        within(0.5).alias("median_delay"),
+        within(0.99).alias("p99_delay"),
+        F.max("delay").alias("max_delay"),
+    )
+
+
 SKETCH_LG_K = 14  # HLL sketch size: 2^14 buckets, about 0.8% relative standard error
 
 

@@ -150,3 +150,39 @@ def parse_run_logs(run_logs: DataFrame) -> DataFrame:
             F.when(ok, parts[3]).otherwise(line).alias("message"),
         )
     )
+
+
+WORD_SPACE = r"[ \t\r\n]+"
+VALUE = "<*>"
+
+
+def log_error_patterns(run_logs: DataFrame, min_values: int = 5, markers=DIGEST_MARKERS) -> DataFrame:
+    """Error messages of all runs by the pattern they share, with their number and first occurrence.
+
+    Words with a digit are values. So is a word where at least ``min_values``
+    different ones occur in otherwise equal messages. Which places these are is
+    found from hashes: each message has one hash over all its words, and taking a
+    word's own hash out of it leaves what must agree in all other places.
+    """
+    lines = parse_run_logs(run_logs.where(_digest_filter(markers)))
+    words = F.filter(F.split("message", WORD_SPACE), lambda w: w != "")
+    form = F.transform(words, lambda w: F.when(w.rlike("[0-9]"), VALUE).otherwise(w))
+    in_run = lines.groupBy(form.alias("form"), "run_id").agg(F.count(F.lit(1)).alias("n"), F.min("logged_at").alias("first"))
+
+    forms = in_run.select("form").distinct()
+    hashed = lambda seed: F.transform("form", lambda w, i: F.xxhash64(F.lit(seed), i, w))
+    hashes = [hashed(1), hashed(2)]
+    whole = [F.aggregate(h, F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b)) for h in hashes]
+    others = F.transform("form", lambda w, i: F.struct(i.alias("place"), *(t.bitwiseXOR(h[i]).alias(f"rest{k}") for k, (t, h) in enumerate(zip(whole, hashes)))))
+    places = forms.select("form", F.size("form").alias("length"), F.explode(others).alias("at")).select("form", "length", "at.*")
+    alike = ["length", "place", "rest0", "rest1"]
+    varied = places.groupBy(*alike).agg(F.count(F.lit(1)).alias("values")).where(F.col("values") >= min_values)
+    open_places = places.join(varied, alike).groupBy("form").agg(F.collect_set("place").alias("open"))
+
+    known = in_run.join(open_places, "form", "left")
+    pattern = F.transform("form", lambda w, i: F.when(F.array_contains("open", i), VALUE).otherwise(w))
+    runs = known.groupBy(F.array_join(pattern, " ").alias("pattern"), "run_id").agg(F.sum("n").alias("n"), F.min("first").alias("first"))
+    earliest = F.min(F.struct(F.col("first").isNull().alias("unknown"), "first", "run_id"))
+    return runs.groupBy("pattern").agg(F.sum("n").alias("n_lines"), F.count(F.lit(1)).alias("n_runs"), earliest.alias("e")).select(
+        "pattern", "n_lines", "n_runs", F.col("e.first").alias("first_seen"), F.col("e.run_id").alias("first_run_id")
+    )

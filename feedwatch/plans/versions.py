@@ -22,6 +22,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedwatch.sources.files import list_names, read_text, write_text
 
@@ -81,7 +82,7 @@ def retried(change, tries: int = 5):
                 raise
 
 
-def write_parts(rows: DataFrame, path: str, write_id: str, partitions: tuple[str, ...]) -> list[str]:
+def write_parts(rows: DataFrame, path: str, write_id: str, partitions: tuple[str, ...], form: str = "parquet", **options: str) -> list[str]:
     """Write rows under a new write id; the partitions they fall in.
 
     Rows are clustered by partition with an adaptive rebalance, which splits a
@@ -96,30 +97,34 @@ def write_parts(rows: DataFrame, path: str, write_id: str, partitions: tuple[str
         .withColumn(WRITE_COLUMN, F.lit(write_id))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .options(**options)
         .partitionBy(*partitions, WRITE_COLUMN)
-        .parquet(f"{path}/data")
+        .format(form)
+        .save(f"{path}/data")
     )
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    folders = "/".join(f"{c}=*" for c in partitions)
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/data/{folders}/{WRITE_COLUMN}={write_id}")
+    folders = "/".join((f"{path}/data", *(f"{c}=*" for c in partitions), f"{WRITE_COLUMN}={write_id}"))
+    pattern = jvm.org.apache.hadoop.fs.Path(folders)
     found = pattern.getFileSystem(conf).globStatus(pattern) or []
     return sorted("/".join(str(s.getPath()).split("/")[-1 - len(partitions) : -1]) for s in found)
 
 
-def read_parts(spark: SparkSession, path: str, live: dict[str, list[str]], schema: str, partitions: str) -> DataFrame:
+def read_parts(
+    spark: SparkSession, path: str, live: dict[str, list[str]], schema: str | StructType, partitions: str = "", form: str = "parquet", **options: str
+) -> DataFrame:
     """Rows of the live writes of each partition, with the columns of ``schema``.
 
     ``partitions`` gives the names and types of the partition columns.
     """
     empty = spark.createDataFrame([], schema)
-    folders = [f"{path}/data/{part}/{WRITE_COLUMN}={w}" for part, writes in sorted(live.items()) for w in writes]
+    folders = ["/".join(filter(None, (f"{path}/data", part, f"{WRITE_COLUMN}={w}"))) for part, writes in sorted(live.items()) for w in writes]
     if not folders:
         return empty
-    in_folders = {c.split()[0] for c in partitions.split(", ")}
-    in_files = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in empty.schema.fields if f.name not in in_folders)
-    rows = spark.read.option("basePath", f"{path}/data").schema(f"{in_files}, {partitions}, {WRITE_COLUMN} string")
-    return rows.parquet(*folders).select(*empty.columns)
+    in_folders = StructType.fromDDL(", ".join(filter(None, (partitions, f"{WRITE_COLUMN} string"))))
+    in_files = [f for f in empty.schema.fields if f.name not in in_folders.names]
+    rows = spark.read.format(form).options(**options).option("basePath", f"{path}/data").schema(StructType([*in_files, *in_folders.fields]))
+    return rows.load(folders).select(*empty.columns)
 
 
 def with_write(manifest: dict, parts: list[str], write_id: str) -> dict:
