@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +33,8 @@ CORE, CLASSES = 1 << 10, 48
 LEAST = 2
 #: Times that the words beyond the core are assigned; from the second on, more of their neighbours have a class.
 PASSES = 2
+#: A word seen more often in a batch is sent on with its summed gains.
+SUMMED = 256
 END = np.uint64(0x0123456789ABCDEF)
 
 
@@ -171,7 +172,7 @@ def _assigned(documents: DataFrame, vocabulary: Vocabulary, core: np.ndarray, jo
     shared = documents.sparkSession.sparkContext.broadcast((vocabulary, np.sort(core), gain))
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, core, _ = shared.value
+        known, core, gain = shared.value
         for batch in texts.in_parts(batches, most=1 << 24):
             words, starts = _tokens(batch.column("text"))
             before, after = _around(known.find(words)[1].astype(np.uint8), starts)
@@ -180,30 +181,47 @@ def _assigned(documents: DataFrame, vocabulary: Vocabulary, core: np.ndarray, jo
             near = np.stack((before[beyond], after[beyond] + np.uint8(size)), 1)
             words = words[beyond]
             first = np.flatnonzero(np.append(True, words[1:] != words[:-1])[: len(words)])
-            cuts = pa.py_buffer((2 * np.append(first, len(words))).astype(np.int32))
+            times = np.diff(np.append(first, len(words)))
+            # A word seen often sends the sum of its gains, which takes less room than its neighbours.
+            often = times > SUMMED
+            summed = [gain[near[a : a + n]].sum((0, 1), dtype=float).tobytes() for a, n in zip(first[often], times[often])]
+            sums = np.full(len(first), b"", object)
+            sums[often] = summed
+            near = near[np.repeat(~often, times)]
+            cuts = pa.py_buffer((2 * np.append(0, np.cumsum(np.where(often, 0, times)))).astype(np.int32))
             packed = pa.Array.from_buffers(pa.binary(), len(first), [None, cuts, pa.py_buffer(near.tobytes())])
-            yield pa.RecordBatch.from_arrays([pa.array(words[first].view(np.int64)), packed], ["word", "near"])
+            yield pa.RecordBatch.from_arrays([pa.array(words[first].view(np.int64)), pa.array(times), packed, pa.array(sums, pa.binary())], ["word", "times", "near", "sums"])
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gain, held = shared.value[2], []
-        for batch in chain(batches, [None]):
-            held = pa.Table.from_batches([*held, *([] if batch is None else [batch])]).combine_chunks().to_batches() if held or batch else []
-            if not held:
+        gain, last = shared.value[2], None
+
+        def classed(word: np.ndarray, times: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+            own = np.where(times >= least, sums.argmax(1), classes).astype(np.int32)
+            return pa.RecordBatch.from_arrays([pa.array(word), pa.array(times), pa.array(own)], ["word", "times", "own"])
+
+        for batch in batches:
+            if not len(batch):
                 continue
-            word = np.asarray(held[0].column("word"))
-            # The next batch may go on with the last word.
-            cut = len(word) if batch is None else int(np.searchsorted(word, word[-1]))
-            ready, held = held[0].slice(0, cut), [held[0].slice(cut)]
-            if cut:
-                word = word[:cut]
-                near, offsets = texts.text_bytes(ready.column("near"))
-                first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
-                times = np.diff(np.append(offsets[first], len(near))) // 2
-                best = np.add.reduceat(gain[near], offsets[first]).argmax(1)
-                own = np.where(times >= least, best, classes).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(word[first]), pa.array(times), pa.array(own)], ["word", "times", "own"])
-
-    rows = documents.mapInArrow(neighbours, "word long, near binary")
+            word, times = np.asarray(batch.column("word")), np.asarray(batch.column("times"))
+            near, offsets = texts.text_bytes(batch.column("near"))
+            sums, listed = np.empty((len(word), classes)), np.diff(offsets) > 0
+            if listed.any():
+                sums[listed] = np.add.reduceat(gain[near], offsets[:-1][listed], dtype=float)
+            sums[~listed] = np.frombuffer(b"".join(batch.column("sums").to_pylist())).reshape(-1, classes)
+            first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+            word, times, sums = word[first], np.add.reduceat(times, first), np.add.reduceat(sums, first)
+            if last is not None:  # it may go on in this batch
+                if last[0][0] == word[0]:
+                    times[0] += last[1][0]
+                    sums[0] += last[2][0]
+                else:
+                    yield classed(*last)
+            yield classed(word[:-1], times[:-1], sums[:-1])
+            last = word[-1:], times[-1:], sums[-1:]
+        if last is not None:
+            yield classed(*last)
+
+    rows = documents.mapInArrow(neighbours, "word long, times long, near binary, sums binary")
     return rows.repartition("word").sortWithinPartitions("word").mapInArrow(assign, "word long, times long, own int")
 
 

@@ -5,6 +5,7 @@ expected number of copies is its source's target over its source's size. The
 whole part is certain. For the rest, every document draws a random number
 ``u`` and is ranked by its odds ``u / (1 - u)`` over the odds of its inclusion;
 the first documents in that order are taken until the source's words are spent.
+Within a source, longer documents are likelier to be included than short ones.
 """
 
 from __future__ import annotations
@@ -57,13 +58,13 @@ def mixed(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), share: flo
     ``text_hash``, one row per input row. The weights, the share of all words and
     the greatest multiple ``most`` of a source are those of ``source_targets``.
     ``preference``, a positive number per document, multiplies the odds of its
-    inclusion. Equal input gives an equal mix. Of rows that repeat one ``doc_id``
+    inclusion; by default it is the logarithm of its words and one more. Equal input gives an equal mix. Of rows that repeat one ``doc_id``
     and text, any may be the one taken. Documents without words get the certain
     copies only. Sources are held in memory as a list of names and sizes.
     """
     rows = documents.select(
         "doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("text_hash"),
-        (preference if preference is not None else F.lit(1.0)).cast("double").alias("preference"),
+        (F.log1p(word_count(F.col("text"))) if preference is None else preference).cast("double").alias("preference"),
     )
     rows = stored(rows, "sizes")
     sizes = {r["source"]: r["size"] for r in rows.groupBy("source").agg(F.sum("size").alias("size")).collect()}

@@ -3,6 +3,7 @@
 All texts are made up for the tests.
 """
 
+import math
 import random
 import re
 from collections import Counter
@@ -10,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from feedwatch.llm import block_dedup, chat_format, class_lm, decontaminate, jaccard_join, language_id, mixing, quality, sharding, url_reputation
 
@@ -146,6 +148,34 @@ def test_mix_meets_targets_and_repeats(spark):
     assert first.copies.max() <= 2 and mixing.mixed(docs.limit(0)).count() == 0
 
 
+def test_mix_equals_brute_force(spark):
+    rng = random.Random(9)
+    rows = [(i, "w " * rng.choice((0, 1, 5, 40, 300)), rng.choice(("a", "b", "b", None))) for i in range(900)] + [(901, None, "c"), (902, "w", "a b")]
+    docs = spark.createDataFrame([*rows, *rows[:3]], DOCS)
+    drawn = {(r.doc_id, r.text): r.u for r in docs.select("doc_id", "text", mixing._uniform(F.lit(0), "doc_id", F.xxhash64("text")).alias("u")).collect()}
+    found = mixing.mixed(docs).collect()
+    sizes = Counter()
+    for _, text, source in [*rows, *rows[:3]]:
+        sizes[source] += len((text or "").split())
+    targets, want = mixing.source_targets(sizes, (5, 2, 1), 1.5, 2.0), Counter()
+    for source, target in targets.items():
+        certain = int(target / sizes[source]) if sizes[source] else 0
+        own = [(d, len((t or "").split()), drawn[d, t]) for d, t, s in [*rows, *rows[:3]] if s == source]
+        left, spent = target - certain * sizes[source], 0
+        want.update(d for d, *_ in own for _ in range(certain))
+        for d, n, u in sorted((r for r in own if r[1]), key=lambda r: r[2] / (1 - r[2]) / math.log1p(r[1])):
+            if spent + (n / 2 if spent < left < spent + n else n) <= left:
+                want[d] += 1
+            spent += n
+    assert len(found) == len(rows) + 3
+    taken = Counter()
+    for r in found:
+        taken[r.doc_id] += r.copies
+    assert +taken == +want
+    of = lambda n: [r.copies for r in found if r.size == n and r.source == "b"]
+    assert sum(of(300)) / len(of(300)) > sum(of(1)) / len(of(1))
+
+
 def test_shards_are_even_with_a_hot_group_and_clashing_names(spark):
     rows = [(i, "same text" if i % 3 == 0 else " ".join(_words(i, 1 + i % 20)), i, "x") for i in range(3000)] + [(None, None, 0, "y")]
     placed = sharding.sharded(spark.createDataFrame(rows, "doc_id long, text string, key long, bundle string"), 8).toPandas()
@@ -226,6 +256,7 @@ def test_class_model_sums_to_a_probability_and_beats_word_counts(spark):
 
 @pytest.mark.parametrize("frequent", [1 << 18, 64])
 def test_words_beyond_the_core_have_classes_and_scores_equal_brute_force(spark, monkeypatch, frequent):
+    monkeypatch.setattr(class_lm, "SUMMED", 3 if frequent == 64 else 256)
     monkeypatch.setattr(class_lm, "FREQUENT", frequent)
     rng = random.Random(7)
     common, tail = ([[f"{side}{kind}{k}" for k in range(n)] for side in "ab"] for kind, n in (("c", 20), ("t", 1500)))
