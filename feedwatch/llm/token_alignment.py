@@ -29,7 +29,7 @@ from feedwatch.llm.texts import in_parts
 #: No token of either tokenizer reaches across such a space.
 CUT = re.compile(r"(?s)(?<=[^\s᠎]) (?=.)")
 #: Bytes of text aligned at a time, pieces encoded at a time, and aligned pieces that a task keeps.
-PART, PIECES, KEPT = 1 << 20, 1 << 13, 1 << 17
+PART, PIECES, KEPT = 1 << 20, 1 << 13, 1 << 18
 #: The upper half of a link is the id of the first tokenizer, the lower half that of the second.
 HALF = 32
 #: Bytes that byte-level vocabularies write as the character of the same number; the others follow from 256 on.
@@ -94,16 +94,28 @@ class Tokenizers:
         a, b = map(len, self.sizes)
         return [f"{i}{end}" for n, ends in ((a, ",|"), (b, ",;\n")) for end in ends for i in range(n)]
 
-    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """The ids of each text with a space before it; none where the tokens' bytes aren't those of the text."""
+    def encode(self, pieces: list[str], together: int = 256) -> list[np.ndarray]:
+        """The ids of all pieces, each with a space before it, and how many are of each piece; first ``a``, then ``b``.
+
+        A piece has none if a tokenizer's bytes aren't its own. Pieces are encoded
+        as one text, ``together`` at a time; where that changes anything, one by one.
+        """
         (first, bytes_a), (second, bytes_b) = self._first, self._second
-        ids_a = [e.ids for e in first.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)]
-        ids_b = second.encode(texts, num_threads=1)
-        for i, text in enumerate(texts):
-            own = f" {text}".encode()
-            if b"".join(map(bytes_a.__getitem__, ids_a[i])) != own or b"".join(map(bytes_b.__getitem__, ids_b[i])) != own:
-                ids_a[i] = ids_b[i] = []
-        return ids_a, ids_b
+        groups = [pieces[i : i + together] for i in range(0, len(pieces), together)]
+        texts, found = list(map(" ".join, groups)), []
+        ids_a = first.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)
+        for group, text, a, b in zip(groups, texts, ids_a, second.encode(texts, num_threads=1)):
+            a, own = a.ids, f" {text}".encode()
+            same = b"".join(map(bytes_a.__getitem__, a)) == own == b"".join(map(bytes_b.__getitem__, b))
+            if len(group) == 1:
+                found.append((a, [len(a)], b, [len(b)]) if same else ([], [0], [], [0]))
+            elif same and CUT.split(text) == group:
+                ends = np.cumsum([len(piece.encode()) + 1 for piece in group])
+                counts = [np.diff(np.searchsorted(np.cumsum(size[ids]), ends, "right"), prepend=0) for size, ids in zip(self.sizes, (a, b))]
+                found.append((a, counts[0], b, counts[1]))
+            else:
+                found.append(self.encode(group, 1))
+        return [np.concatenate([np.asarray(part[k], np.int64) for part in found]) for k in range(4)]
 
 
 class Pieces:
@@ -124,9 +136,7 @@ class Pieces:
         while some := list(islice(new, PIECES)):
             self._align(*self.tokenizers.encode(some))
 
-    def _align(self, ids_a: list[list[int]], ids_b: list[list[int]]) -> None:
-        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (ids_a, ids_b))
-        n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (ids_a, ids_b))
+    def _align(self, a: np.ndarray, n_a: np.ndarray, b: np.ndarray, n_b: np.ndarray) -> None:
         size_a, size_b = self.tokenizers.sizes
         last = last_tokens(np.cumsum(size_a[a]), np.cumsum(size_b[b])) - len(a)
         ends = np.flatnonzero(last[len(a) :] == np.arange(len(b)))
