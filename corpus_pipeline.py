@@ -48,11 +48,11 @@ def one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
-    rows, row = _numbered(docs)
-    found = decontaminate.leaks(rows.select(F.col(row).alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
-    found = found.select(F.col("doc_id").alias(row)).distinct()
-    return rows.join(found, row, "left_anti").select(*docs.columns)
+    """Drop documents that contain a benchmark item. Equal texts share their fate, so they are known by a hash."""
+    name, own = spare(docs, "text_hash"), F.xxhash64("text")
+    found = decontaminate.leaks(docs.select(own.alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    found = found.select(F.col("doc_id").alias(name)).distinct()
+    return docs.withColumn(name, own).join(found, name, "left_anti").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
