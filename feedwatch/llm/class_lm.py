@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,8 @@ CORE, CLASSES = 1 << 10, 48
 LEAST = 2
 #: Times that the words beyond the core are assigned; from the second on, more of their neighbours have a class.
 PASSES = 2
-#: A word seen more often in a batch is sent on with its summed gains.
-SUMMED = 256
+#: A word seen more often in a batch is sent on with counts of its neighbours' classes.
+COUNTED = 256
 END = np.uint64(0x0123456789ABCDEF)
 
 
@@ -112,10 +113,25 @@ class Vocabulary:
     own: np.ndarray
     aside: int
 
+    @cached_property
+    def _starts(self) -> tuple[np.uint64, np.ndarray]:
+        """Where the words with each value of the first bits start. There are more such values than words."""
+        bits = len(self.words).bit_length() + 1
+        return np.uint64(64 - bits), np.searchsorted(self.words, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)).astype(np.int32)
+
     def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Count and class of each word; words that are not frequent have count 0."""
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        shift, starts = self._starts
+        last = len(self.words) - 1
+        at = np.minimum(starts[words >> shift], last)
         known = self.words[at] == words
+        further = np.flatnonzero(self.words[at] < words)
+        while len(further):  # hashes are spread evenly, so a few steps reach every word
+            further = further[at[further] < last]
+            at[further] += 1
+            found = self.words[at[further]]
+            known[further] = found == words[further]
+            further = further[found < words[further]]
         return np.where(known, self.times[at], 0), np.where(known, self.own[at], self.aside)
 
 
@@ -158,6 +174,12 @@ def _adjacent(documents: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     return pairs.reshape(size, size)
 
 
+def _packed(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The bytes of ``values``, cut into binary values of these sizes."""
+    cuts = np.append(0, np.cumsum(sizes)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(cuts), pa.py_buffer(values.tobytes())])
+
+
 def _assigned(documents: DataFrame, vocabulary: Vocabulary, core: np.ndarray, joint: np.ndarray) -> DataFrame:
     """Count and best class (``word``, ``times``, ``own``) of every word that is not in ``core``.
 
@@ -168,11 +190,12 @@ def _assigned(documents: DataFrame, vocabulary: Vocabulary, core: np.ndarray, jo
     size, classes, least = len(joint), len(joint) - 2, LEAST
     share = (joint + 0.1) / (joint + 0.1).sum()
     told = np.log(share / share.sum(1, keepdims=True) / share.sum(0))
-    gain = np.concatenate((told[:, :classes], told.T[:, :classes])).astype(np.float32)
-    shared = documents.sparkSession.sparkContext.broadcast((vocabulary, np.sort(core), gain))
+    gain = np.concatenate((told[:, :classes], told.T[:, :classes]))
+    shared = documents.sparkSession.sparkContext.broadcast((vocabulary, np.sort(core)))
+    width = len(gain)  # classes before a word, then classes after it
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, core, gain = shared.value
+        known, core = shared.value
         for batch in texts.in_parts(batches, most=1 << 24):
             words, starts = _tokens(batch.column("text"))
             before, after = _around(known.find(words)[1].astype(np.uint8), starts)
@@ -182,46 +205,44 @@ def _assigned(documents: DataFrame, vocabulary: Vocabulary, core: np.ndarray, jo
             words = words[beyond]
             first = np.flatnonzero(np.append(True, words[1:] != words[:-1])[: len(words)])
             times = np.diff(np.append(first, len(words)))
-            # A word seen often sends the sum of its gains, which takes less room than its neighbours.
-            often = times > SUMMED
-            summed = [gain[near[a : a + n]].sum((0, 1), dtype=float).tobytes() for a, n in zip(first[often], times[often])]
-            sums = np.full(len(first), b"", object)
-            sums[often] = summed
-            near = near[np.repeat(~often, times)]
-            cuts = pa.py_buffer((2 * np.append(0, np.cumsum(np.where(often, 0, times)))).astype(np.int32))
-            packed = pa.Array.from_buffers(pa.binary(), len(first), [None, cuts, pa.py_buffer(near.tobytes())])
-            yield pa.RecordBatch.from_arrays([pa.array(words[first].view(np.int64)), pa.array(times), packed, pa.array(sums, pa.binary())], ["word", "times", "near", "sums"])
+            often = times > COUNTED
+            listed = np.repeat(~often, times)
+            cells = np.repeat(np.arange(often.sum()) * width, times[often])[:, None] + near[~listed]
+            counts = np.bincount(cells.ravel(), minlength=often.sum() * width).astype(np.int32)
+            columns = [pa.array(words[first].view(np.int64)), pa.array(times), _packed(near[listed], np.where(often, 0, 2 * times)), _packed(counts, 4 * width * often)]
+            yield pa.RecordBatch.from_arrays(columns, ["word", "times", "near", "counts"])
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gain, last = shared.value[2], None
+        last = None
 
-        def classed(word: np.ndarray, times: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
-            own = np.where(times >= least, sums.argmax(1), classes).astype(np.int32)
+        def classed(word: np.ndarray, times: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+            own, seen = np.full(len(word), classes, np.int32), times >= least
+            own[seen] = (counts[seen].astype(float) @ gain).argmax(1)
             return pa.RecordBatch.from_arrays([pa.array(word), pa.array(times), pa.array(own)], ["word", "times", "own"])
 
         for batch in batches:
             if not len(batch):
                 continue
             word, times = np.asarray(batch.column("word")), np.asarray(batch.column("times"))
+            new = np.append(True, word[1:] != word[:-1])
+            row = np.cumsum(new) - 1
             near, offsets = texts.text_bytes(batch.column("near"))
-            sums, listed = np.empty((len(word), classes)), np.diff(offsets) > 0
-            if listed.any():
-                sums[listed] = np.add.reduceat(gain[near], offsets[:-1][listed], dtype=float)
-            sums[~listed] = np.frombuffer(b"".join(batch.column("sums").to_pylist())).reshape(-1, classes)
-            first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
-            word, times, sums = word[first], np.add.reduceat(times, first), np.add.reduceat(sums, first)
+            counts = np.bincount(np.repeat(row * width, np.diff(offsets)) + near, minlength=(row[-1] + 1) * width).reshape(-1, width)
+            more, offsets = texts.text_bytes(batch.column("counts"))
+            np.add.at(counts, row[np.diff(offsets) > 0], np.frombuffer(more.tobytes(), np.int32).reshape(-1, width))
+            word, times = word[new], np.add.reduceat(times, np.flatnonzero(new))
             if last is not None:  # it may go on in this batch
                 if last[0][0] == word[0]:
                     times[0] += last[1][0]
-                    sums[0] += last[2][0]
+                    counts[0] += last[2][0]
                 else:
                     yield classed(*last)
-            yield classed(word[:-1], times[:-1], sums[:-1])
-            last = word[-1:], times[-1:], sums[-1:]
+            yield classed(word[:-1], times[:-1], counts[:-1])
+            last = word[-1:], times[-1:], counts[-1:]
         if last is not None:
             yield classed(*last)
 
-    rows = documents.mapInArrow(neighbours, "word long, times long, near binary, sums binary")
+    rows = documents.mapInArrow(neighbours, "word long, times long, near binary, counts binary")
     return rows.repartition("word").sortWithinPartitions("word").mapInArrow(assign, "word long, times long, own int")
 
 

@@ -244,6 +244,17 @@ def test_exchange_finds_alternating_classes():
     assert len(set(own[:4])) == len(set(own[4:])) == 1 and own[0] != own[4]
 
 
+@pytest.mark.parametrize("size", [1, 2, 3, 5000])
+def test_frequent_words_are_found_by_hash(size):
+    words = np.unique(np.random.default_rng(3).integers(0, 2**64, size, dtype=np.uint64))
+    known = class_lm.Vocabulary(words, np.arange(size) + 1, np.arange(size), -1)
+    asked = np.concatenate((words, words + np.uint64(1), np.array([0, 2**64 - 1], np.uint64)))
+    times, own = known.find(asked)
+    place = {w: i for i, w in enumerate(words.tolist())}
+    assert own.tolist() == [place.get(w, -1) for w in asked.tolist()]
+    assert times.tolist() == [place.get(w, -1) + 1 for w in asked.tolist()]
+
+
 def test_class_model_sums_to_a_probability_and_beats_word_counts(spark):
     rng = random.Random(6)
     docs = [(i, " ".join(rng.choice(("red", "blue")) + " " + rng.choice(("cat", "dog")) for _ in range(30))) for i in range(60)] + [(100, None), (101, "unseen red")]
@@ -256,7 +267,7 @@ def test_class_model_sums_to_a_probability_and_beats_word_counts(spark):
 
 @pytest.mark.parametrize("frequent", [1 << 18, 64])
 def test_words_beyond_the_core_have_classes_and_scores_equal_brute_force(spark, monkeypatch, frequent):
-    monkeypatch.setattr(class_lm, "SUMMED", 3 if frequent == 64 else 256)
+    monkeypatch.setattr(class_lm, "COUNTED", 3 if frequent == 64 else 256)
     monkeypatch.setattr(class_lm, "FREQUENT", frequent)
     rng = random.Random(7)
     common, tail = ([[f"{side}{kind}{k}" for k in range(n)] for side in "ab"] for kind, n in (("c", 20), ("t", 1500)))
