@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwatch.operators.labels import label_counts
-from feedwatch.operators.presence import count_instruments, counting_quotes, presence
+from feedwatch.operators.presence import count_instruments, presence
 from feedwatch.specs import DAILY_RULES, DAILY_WINDOW_DAYS, MONTHLY_RULES
 
 
@@ -85,29 +85,21 @@ def quote_arrival_delay(quotes: DataFrame, instruments: DataFrame, window_days:
 SKETCH_LG_K = 14  # HLL sketch size: 2^14 buckets, about 0.8% relative standard error
 
 
-def _typed_counting_rows(quotes: DataFrame, instruments: DataFrame, rules, weekdays_only: bool) -> DataFrame:
-    """Counting rows whose id has the class's type (no deduplication)."""
-    rows = counting_quotes(quotes, rules, weekdays_only=weekdays_only)
-    code = None
-    for name, rule in rules.items():
-        cond = F.col("asset_class") == name
-        code = F.when(cond, rule.instrument_type) if code is None else code.when(cond, rule.instrument_type)
-    master = (
-        instruments.where(F.col("instrument_type").isin(sorted({r.instrument_type for r in rules.values()})))
-        .select("instrument_id", "instrument_type")
-        .distinct()
-    )
-    return rows.withColumn("instrument_type", code).join(master, ["instrument_id", "instrument_type"], "left_semi")
-
-
 def daily_sketches(quotes: DataFrame, instruments: DataFrame, rules=DAILY_RULES, weekdays_only: bool = True) -> DataFrame:
     """One mergeable HLL sketch of instrument ids per (asset_class, exchange_id, quote_date).
 
-    Sketches are partially aggregated before the shuffle and can be unioned
-    later into any coarser period without rereading quotes.
+    Sketches can be unioned later into any coarser period without rereading
+    quotes. The master is joined with one row per instrument, exchange and
+    month, so a master too large to broadcast shuffles no quote rows.
     """
+    days = F.expr("bit_or(shiftleft(1, day(quote_date) - 1))")  # those of a month, as bits of one integer
+    months = presence(
+        quotes, instruments, rules, grain="month", weekdays_only=weekdays_only, extra={"days": days}
+    )
+    priced_days = F.filter(F.sequence(F.lit(1), F.lit(31)), lambda day: F.getbit("days", day - 1) == 1)
     return (
-        _typed_counting_rows(quotes, instruments, rules, weekdays_only)
+        months.withColumn("day", F.explode(priced_days))
+        .withColumn("quote_date", F.make_date("year", "month", "day"))
         .groupBy("asset_class", "exchange_id", "quote_date")
         .agg(F.hll_sketch_agg("instrument_id", SKETCH_LG_K).alias("sketch"))
     )
