@@ -133,14 +133,16 @@ def with_language(documents: DataFrame, filters: Filters, keep: list[str] | None
     """
     columns = [c for c in keep or documents.columns if c.lower() not in ("lang_pred", "score")]
     known = documents.sparkSession.sparkContext.broadcast(filters)
-    text_name = spare(documents, "text")
+    # The text travels once, also where it is among the columns to return.
+    text_name = next((c for c in columns if c.lower() == "text"), None)
+    read = [] if text_name else [F.col("text").alias(text_name := spare(documents, "text"))]
 
     def guess(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = known.value
         names = np.array([*own.languages, UNKNOWN], object)
         for batch in texts.in_parts(batches, text_name, PART):
-            *kept, text, has_letter = batch.columns
-            shares = own.shares(*texts.text_bytes(text))
+            kept, has_letter = batch.columns[: len(columns)], batch.columns[-1]
+            shares = own.shares(*texts.text_bytes(batch.column(text_name)))
             total = shares.sum(1)
             sure = np.asarray(has_letter.to_numpy(zero_copy_only=False), bool) & bool(own.languages)
             best = np.where(sure, shares.argmax(1), len(own.languages))
@@ -149,5 +151,4 @@ def with_language(documents: DataFrame, filters: Filters, keep: list[str] | None
 
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     schema = documents.select(*columns, F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
-    read = [F.col("text").alias(text_name), has_letter.alias(spare(documents, "has_letter"))]
-    return documents.select(*columns, *read).mapInArrow(guess, schema)
+    return documents.select(*columns, *read, has_letter.alias(spare(documents, "has_letter"))).mapInArrow(guess, schema)
