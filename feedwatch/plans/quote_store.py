@@ -9,6 +9,7 @@ adds the rows that the store lacks and touches only their shards.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,9 +38,10 @@ def load_quotes(delivery: DataFrame, path: str) -> int:
 
     Rows are the same if they agree in every column; null equals null and NaN
     equals NaN. Such rows have the same load time and shard, so only the shards
-    of the delivery are compared, within its span of load times. Readers see the
-    store before or after the load. Loading a delivery again changes nothing, and
-    a load that stopped can be run again.
+    of the delivery are compared, within its span of load times. Class and region
+    are never null or empty. Readers see the store before or after the load.
+    Loading a delivery again changes nothing, and a load that stopped can be run
+    again.
     """
     spark = delivery.sparkSession
     delivery = delivery.select(*spark.createDataFrame([], SCHEMA).columns)
@@ -51,7 +53,8 @@ def load_quotes(delivery: DataFrame, path: str) -> int:
 
     def load() -> int:
         version, manifest = current_version(spark, path)
-        compared = {part: writes for part, writes in manifest["partitions"].items() if part in shards}
+        # Folder names are escaped.
+        compared = {part: writes for part, writes in manifest["partitions"].items() if unquote(part) in shards}
         new = delivery.distinct()
         if compared:
             new = delivery.subtract(read_parts(spark, path, compared, SCHEMA, SHARD_TYPES).where(in_span))

@@ -3,6 +3,8 @@
 import os
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from feedwatch.plans import reports
 from feedwatch.plans.quote_store import load_quotes, read_store
 from feedwatch.plans.versions import current_version
@@ -32,3 +34,11 @@ def test_overlapping_deliveries_leave_each_quote_once(spark, odd_dir, tmp_dir):
     stored = MarketTables(read_store(spark, path), *(getattr(tables, n) for n in ("instruments", "exchanges", "countries", "country_groups")))
     for rows in (lambda t: reports.daily_rows(t, DEFAULT_AS_OF), lambda t: reports.monthly_rows(t, ASSET_CLASSES, DEFAULT_AS_OF)):
         assert Counter(rows(stored).collect()) == Counter(rows(tables).collect())
+
+
+def test_shards_are_found_by_names_that_folders_escape(spark, odd_dir, tmp_dir):
+    path = f"{tmp_dir}/store"
+    quotes = MarketTables.load(spark, odd_dir).quotes.where("shard_region = 'asia'").withColumn("shard_region", F.lit("asia: 50%/south=1"))
+    version = load_quotes(quotes, path)
+    assert load_quotes(quotes, path) == version
+    assert Counter(map(str, read_store(spark, path).collect())) == Counter(map(str, quotes.distinct().collect()))
