@@ -9,8 +9,10 @@ The join is exact and never lists the pairs of a large group of copies.
 3. Sets that share such first shingles are partitioned into groups of similar
    sets, bounded in size. A token-group matrix keeps the union of each group's
    first shingles.
-4. Two groups are opened only if the overlap of their unions allows a link.
-   There each set is held against the other group's union before it meets its
+4. Two groups meet only if the overlap of their unions allows a link. They do so
+   as sketches first, of a few bits per shingle, which bound the overlap of two
+   sets from above. Only sets that may have a link there are sent whole.
+5. There each set is held against the other group's union before it meets its
    members, as bit vectors. What leaves a pair of groups is a spanning forest
    of its links.
 """
@@ -44,22 +46,31 @@ def _key(shingles: np.ndarray) -> int:
     return int(texts.mix(np.atleast_1d(total)).view(np.int64)[0])
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """A bit for each shingle, by its last bits: two to four times as many bits as shingles, at least 64."""
+    bits = np.zeros(max(64, 1 << int(2 * len(shingles) - 1).bit_length()), bool)
+    bits[shingles & np.uint64(len(bits) - 1)] = True
+    return np.packbits(bits).tobytes()
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size and identity of each document's set; shingles that three documents of a batch share."""
+    """Size, identity and sketch of each document's set; shingles that three documents of a batch share."""
     for batch in texts.in_parts(batches, most=1 << 24):
-        sizes, keys, seen, found = [], [], set(), []
+        sizes, keys, sketches, seen, found = [], [], [], set(), []
         for shingles in texts.shingle_sets(batch.column("text")):
             sizes.append(len(shingles))
             keys.append(_key(shingles) if len(shingles) else None)
+            sketches.append(_sketch(shingles) if len(shingles) else None)
             if keys[-1] not in seen and len(shingles):
                 seen.add(keys[-1])
                 found.append(shingles)
         common, times = np.unique(np.concatenate([*found, np.empty(0, np.uint64)]), return_counts=True)
         common, times = common[times >= 3].view(np.int64), times[times >= 3]
-        names, none = ["doc_id", "n", "key", "shingle", "times"], pa.nulls(len(common), pa.int64())
-        about = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.nulls(len(sizes), pa.int64())]
-        yield pa.RecordBatch.from_arrays([*about, about[-1]], names)
-        yield pa.RecordBatch.from_arrays([none, none, none, pa.array(common, pa.int64()), pa.array(times, pa.int64())], names)
+        names, none = ["doc_id", "n", "key", "sketch", "shingle", "times"], pa.nulls(len(common), pa.int64())
+        about = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(sketches, pa.binary())]
+        yield pa.RecordBatch.from_arrays([*about, *[pa.nulls(len(sizes), pa.int64())] * 2], names)
+        shared = [pa.nulls(len(common), pa.binary()), pa.array(common, pa.int64()), pa.array(times, pa.int64())]
+        yield pa.RecordBatch.from_arrays([none, none, none, *shared], names)
 
 
 class _Order:
@@ -196,6 +207,42 @@ def linked(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> Ite
             yield int(i), hits
 
 
+def may_link(sketches: list[bytes], sizes: np.ndarray, left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets may reach the threshold with another one of the other side, by their sketches.
+
+    A bit that only one of two sets has stands for at least one shingle that the other lacks.
+    """
+    words, out = min(map(len, sketches)) // 8, np.zeros(len(sketches), bool)
+    # The last bits of a shingle are its place in a smaller sketch, so a larger one folds into it.
+    bits = np.array([np.bitwise_or.reduce(np.frombuffer(s, np.uint64).reshape(-1, words), axis=0) for s in sketches])
+    members, n = bits[right], sizes[right]
+    for i in left:
+        own = np.bitwise_count(bits[i] & ~members).sum(1, dtype=np.int64)
+        others = np.bitwise_count(members & ~bits[i]).sum(1, dtype=np.int64)
+        overlap = np.minimum(sizes[i] - own, n - others)
+        hits = right[(100 * overlap >= percent * (sizes[i] + n - overlap)) & (right != i)]
+        out[hits] = True
+        out[i] |= len(hits) > 0
+    return out
+
+
+def _near(percent: int):
+    """The sets of each pair of groups that may have a link there."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())  # they come sorted by pair of groups
+        for (g, h), met in groupby(rows, key=itemgetter("g", "h")):
+            met = list(met)
+            second = np.array([r["second"] for r in met])
+            left, right = np.flatnonzero(~second), np.flatnonzero(second if g != h else ~second)
+            kept = may_link([r["sketch"] for r in met], np.array([r["n"] for r in met]), left, right, percent)
+            keys = np.array([r["key"] for r in met])[kept]
+            ends = [pa.array(np.full(len(keys), x, np.int64)) for x in (g, h)]
+            yield pa.RecordBatch.from_arrays([*ends, pa.array(keys), pa.array(second[kept])], ["g", "h", "key", "second"])
+
+    return run
+
+
 def _pair(keys: list[int | None], roots: list[int | None]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(roots, pa.int64())], ["a", "b"])
 
@@ -262,8 +309,9 @@ def similar_documents(documents: DataFrame, percent: int = 75) -> DataFrame:
     """
     spark = documents.sparkSession
     texts_only = documents.select("doc_id", "text")
-    described = stored(texts_only.mapInArrow(_describe, "doc_id long, n long, key long, shingle long, times long"), "sets")
-    docs = described.filter("shingle is null").select("doc_id", "n", "key")
+    described = stored(texts_only.mapInArrow(_describe, "doc_id long, n long, key long, sketch binary, shingle long, times long"), "sets")
+    sketched = described.filter("shingle is null").select("doc_id", "n", "key", "sketch")
+    docs = sketched.drop("sketch")
     common = described.filter("shingle is not null").groupBy("shingle").agg(F.sum("times").alias("times"))
     common = common.orderBy(F.desc("times"), "shingle").limit(COMMON_SHINGLES).toPandas()
     order = spark.sparkContext.broadcast(_Order(common["shingle"].to_numpy(np.int64).view(np.uint64), common["times"].to_numpy(np.int64)))
@@ -283,7 +331,9 @@ def similar_documents(documents: DataFrame, percent: int = 75) -> DataFrame:
 
     left = pairs.join(members, F.col("g") == F.col("group")).select("g", "h", "key", F.lit(False).alias("second"))
     right = pairs.filter("g <> h").join(members, F.col("h") == F.col("group")).select("g", "h", "key", F.lit(True).alias("second"))
-    sides = stored(left.union(right), "sides")
+    sketches = sketched.join(left.union(right).select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.min("n").alias("n"), F.first("sketch").alias("sketch"))
+    met = left.union(right).join(sketches, "key").repartition("g", "h").sortWithinPartitions("g", "h")
+    sides = stored(met.select("g", "h", "key", "second", "n", "sketch").mapInArrow(_near(percent), "g long, h long, key long, second boolean"), "sides")
     doc_hash = F.xxhash64(F.coalesce("doc_id", F.lit(0)))
     wanted = _filter(sides.select("key").distinct().join(classes, "key").select(F.xxhash64(F.coalesce("least", F.lit(0))).alias("id")))
     sets = documents.select(doc_hash.alias("id"), "text").mapInArrow(_sets(spark.sparkContext.broadcast(wanted)), "key long, shingles binary")

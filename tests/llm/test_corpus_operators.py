@@ -48,6 +48,20 @@ def _components(rows, percent=75):
     return Counter((r[0], len(s), least[x]) for r, s, x in zip(rows, sets, label))
 
 
+def test_only_sets_that_may_link_leave_the_sketches():
+    rng = np.random.default_rng(3)
+    base = [np.unique(rng.integers(0, 2**64, n, dtype=np.uint64)) for n in (40, 300, 500, 3000)]
+    near = [np.unique(np.concatenate([s[len(s) // 10 :], s[:3] + np.uint64(1)])) for s in base]
+    for a, b in zip(base, near):
+        alone = [np.unique(rng.integers(0, 2**64, len(a), dtype=np.uint64)) for _ in range(4)]
+        sets = [a, *alone[:2], b, *alone[2:]]
+        sizes, sketches = np.array([len(s) for s in sets]), [jaccard_join._sketch(s) for s in sets]
+        kept = jaccard_join.may_link(sketches, sizes, np.arange(3), np.arange(3, 6), 75)
+        assert kept.tolist() == [True, False, False, True, False, False]
+        within = jaccard_join.may_link(sketches, sizes, np.arange(6), np.arange(6), 75)
+        assert within.tolist() == kept.tolist()
+
+
 @pytest.mark.parametrize("rows", [_documents(), []])
 def test_similar_documents_equal_brute_force(spark, rows):
     found = jaccard_join.similar_documents(spark.createDataFrame(rows, DOCS))
