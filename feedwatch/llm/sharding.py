@@ -63,7 +63,7 @@ def sharded(documents: DataFrame, shards: int = 40) -> DataFrame:
     def bundled(df: DataFrame) -> DataFrame:
         small = F.pmod(F.xxhash64("key", F.lit(1)), F.lit(shards * BUNDLES))
         split = F.xxhash64("key", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
-        return df.join(F.broadcast(large), F.col("key") == F.col("large"), "left").withColumn("bundle", F.coalesce(split, small)).drop("large", "parts")
+        return df.join(F.broadcast(large), F.col("key") == F.col("large"), "left").withColumn("bundle", F.when(F.col("parts").isNull(), small).otherwise(split)).drop("large", "parts")
 
     bundles = bundled(rows).groupBy("bundle").agg(F.sum("size"), F.sum("tokens"), F.count("*")).orderBy("bundle").collect()
     items = np.array([tuple(b)[1:] for b in bundles], float).reshape(-1, 3)

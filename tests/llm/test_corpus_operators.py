@@ -207,6 +207,15 @@ def test_groups_that_fit_a_shard_stay_whole(spark):
     assert sharding.sharded(spark.createDataFrame([], "doc_id long, text string"), 8).count() == 0
 
 
+def test_bundles_do_not_grow_with_the_texts(spark, monkeypatch):
+    packed, pack = [], sharding.pack
+    monkeypatch.setattr(sharding, "BUNDLES", 4)
+    monkeypatch.setattr(sharding, "pack", lambda items, shards: packed.append(len(items)) or pack(items, shards))
+    rows = [(i, f"text {i}") for i in range(1000)]
+    assert sharding.sharded(spark.createDataFrame(rows, "doc_id long, text string"), 2).count() == 1000
+    assert packed == [8]
+
+
 def test_rules_and_reputation_of_hosts(spark):
     rules = [url_reputation.Rule("block", "net/"), url_reputation.Rule("allow", "example.net/en/")]
     pages = [(f"http://bad.test/{i}", True) for i in range(40)] + [(f"http://good.test/{i}", False) for i in range(40)]
