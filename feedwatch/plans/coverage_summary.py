@@ -1,10 +1,10 @@
 """Exact coverage of any date range from a stored summary.
 
-The summary holds, per class and exchange, bitmaps of the instruments with a
-usable price: one set for each day and one for each month. Bitmaps of several
-days, months or exchanges are merged by OR, so the number of bits of the result
-is an exact distinct count. A range is answered from its whole months and the
-days at its edges, without the quotes.
+The summary holds one row per class, exchange, instrument and month with a usable
+price, with the days that have one as the bits of an integer. Which instruments a
+range covers follows from the bits of its days in each month it touches, without
+the quotes. Rows are small however sparse the instrument ids are, and counts are
+made by instrument, so that no task holds what a whole area or period has seen.
 """
 
 from __future__ import annotations
@@ -15,32 +15,24 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwatch.operators.history import all_class_daily_presence
 from feedwatch.operators.labels import exchange_labels
+from feedwatch.operators.presence import presence
 from feedwatch.plans.versions import commit, current_version, read_parts, write_parts
+from feedwatch.specs import MONTHLY_RULES
 
-SCHEMA = "asset_class string, exchange_id bigint, period date, bucket bigint, instruments binary"
-PART = "grain string"
+SCHEMA = "asset_class string, exchange_id bigint, instrument_id bigint, year int, month int, days int"
+PART = "year int"
 
 
 def write_summary(quotes: DataFrame, instruments: DataFrame, path: str) -> int:
     """Summarise the whole quote history as the table's new content; returns the version."""
     spark = quotes.sparkSession
-    seen = all_class_daily_presence(quotes, instruments)
-    bits = F.bitmap_construct_agg(F.bitmap_bit_position("instrument_id")).alias("instruments")
-    days = seen.groupBy("asset_class", "exchange_id", F.col("quote_date").alias("period"), F.bitmap_bucket_number("instrument_id").alias("bucket")).agg(bits)
+    days = F.expr("bit_or(shiftleft(1, day(quote_date) - 1))")
+    months = presence(quotes, instruments, MONTHLY_RULES, grain="month", extra={"days": days})
     version, _ = current_version(spark, path)
     write_id = uuid.uuid4().hex
-    write_parts(days.withColumn("grain", F.lit("day")), path, write_id, ("grain",))
-    stored = _read(spark, path, {"grain=day": [write_id]}) if days.limit(1).count() else spark.createDataFrame([], SCHEMA)
-    months = stored.groupBy("asset_class", "exchange_id", F.trunc("period", "month").alias("period"), "bucket")
-    months = months.agg(F.bitmap_or_agg("instruments").alias("instruments"))
-    parts = write_parts(months.withColumn("grain", F.lit("month")), path, write_id, ("grain",))
-    return commit(spark, path, version + 1, {"partitions": {p: [write_id] for p in ("grain=day", *parts)} if parts else {}})
-
-
-def _read(spark: SparkSession, path: str, live: dict[str, list[str]]) -> DataFrame:
-    return read_parts(spark, path, live, SCHEMA, PART)
+    parts = write_parts(months, path, write_id, ("year",))
+    return commit(spark, path, version + 1, {"partitions": {p: [write_id] for p in parts}})
 
 
 def coverage_of_windows(
@@ -51,20 +43,21 @@ def coverage_of_windows(
     An area is an exchange, a country or all labelled exchanges together. Repeated
     windows count once; one that starts after its end gives no rows.
     """
-    live = current_version(spark, path)[1]["partitions"]
-    days, months = (_read(spark, path, {p: w for p, w in live.items() if p == f"grain={grain}"}) for grain in ("day", "month"))
+    summary = read_parts(spark, path, current_version(spark, path)[1]["partitions"], SCHEMA, PART)
     asked = spark.createDataFrame(sorted({w for w in windows if w[0] <= w[1]}), "window_start date, window_end date")
-    touched = asked.select("*", F.explode(F.expr("sequence(trunc(window_start, 'month'), trunc(window_end, 'month'), interval 1 month)")).alias("month"))
-    whole = (F.col("window_start") <= F.col("month")) & (F.col("window_end") >= F.last_day("month"))
-    by_month = months.join(touched.where(whole), F.col("period") == F.col("month"))
-    at_edges = days.join(touched.where(~whole), F.trunc("period", "month") == F.col("month"))
-    at_edges = at_edges.where(F.col("period").between(F.col("window_start"), F.col("window_end")))
-
+    first = F.explode(F.expr("sequence(trunc(window_start, 'month'), trunc(window_end, 'month'), interval 1 month)"))
+    touched = asked.select("*", first.alias("first")).select(
+        "window_start",
+        "window_end",
+        F.year("first").alias("year"),
+        F.month("first").alias("month"),
+        F.expr("shiftleft(1L, day(least(window_end, last_day(first)))) - shiftleft(1L, day(greatest(window_start, first)) - 1)").alias("asked"),
+    )
     group = ["window_start", "window_end", "asset_class"]
-    merged = F.bitmap_or_agg("instruments").alias("instruments")
-    per_exchange = by_month.unionByName(at_edges).groupBy(*group, "exchange_id", "bucket").agg(merged)
-    labelled = per_exchange.join(exchange_labels(exchanges, countries), "exchange_id")
+    seen = summary.join(F.broadcast(touched), ["year", "month"]).where(F.col("days").bitwiseAND(F.col("asked")) != 0)
+    seen = seen.select(*group, "exchange_id", "instrument_id").distinct()
+    labelled = seen.join(exchange_labels(exchanges, countries), "exchange_id")
     area = lambda kind, name: F.struct(F.lit(kind).alias("area_type"), name.alias("area"))
     areas = F.array(area("exchange", F.col("exchange_id").cast("string")), area("country", F.col("country")), area("all", F.lit("all")))
-    merged_areas = labelled.select(*group, "bucket", "instruments", F.inline(areas)).groupBy(*group, "area_type", "area", "bucket").agg(merged)
-    return merged_areas.groupBy(*group, "area_type", "area").agg(F.sum(F.bitmap_count("instruments")).alias("n_instruments"))
+    in_areas = labelled.select(*group, "instrument_id", F.inline(areas)).distinct()
+    return in_areas.groupBy(*group, "area_type", "area").agg(F.count("*").alias("n_instruments"))
