@@ -12,10 +12,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table under the shared work folder and read it back.
 
     What follows reads the written rows, so a lost executor costs no earlier
-    stage and every use sees the same rows.
+    stage and every use sees the same rows. Texts are most of what is stored, and
+    zstd takes about a quarter less disk for them than Spark's default.
     """
     path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -1,11 +1,14 @@
 """The corpus pipeline, stage by stage, on small tables. All texts are made up for the tests."""
 
+import os
 import random
 from collections import Counter
 
 import corpus_pipeline
 import pytest
 
+from feedwatch.llm.tables import stored
+
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, row string, copies string, shard string"
 
 
@@ -69,3 +72,12 @@ def test_the_whole_pipeline_runs(spark, folder):
     assert found and not {r.doc_id for r in found} & {101, 102, 103, 104}
     by = Counter(r.shard for r in found)
     assert all(0 <= r.slot < by[r.shard] for r in found)
+
+
+def test_stored_texts_take_less_disk_than_plain_ones(spark, tmp_dir):
+    docs = spark.createDataFrame([(i, _text(i, 200)) for i in range(500)], "doc_id long, text string").coalesce(1)
+    docs.write.parquet(f"{tmp_dir}/plain")
+    size = lambda df: sum(os.path.getsize(f.removeprefix("file://")) for f in df.inputFiles())
+    kept = stored(docs, "texts")
+    assert size(kept) < 0.85 * size(spark.read.parquet(f"{tmp_dir}/plain"))
+    assert sorted(kept.collect()) == sorted(docs.collect())
